@@ -45,26 +45,27 @@ ORDER_STATUS_PAID = "1002"
 
 
 def row_images(entries: DataFrame, table: str, event_types: tuple[str, ...],
-               fields: list[str]) -> DataFrame:
+               fields: list[str], dedupe: bool = True) -> DataFrame:
     """One row per row image of matching ROWDATA entries, redeliveries once.
 
     Columns: log_file, log_pos, row_index (0-based position), executed_at,
     event_type and one text column per field (null when the key is missing).
-    The entry filters are pushed into the Parquet scan.
+    The entry filters are pushed into the Parquet scan.  ``dedupe=False`` keeps
+    redelivered copies, for streams whose later steps are idempotent anyway.
     """
     matching = entries.where((F.col("entry_type") == ROW_DATA) & (F.col("table_name") == table)
                              & F.col("event_type").isin(*event_types))
     exploded = matching.select("log_file", "log_pos", "executed_at", "event_type",
                                F.posexplode("rows").alias("row_index", "image"))
-    return (exploded.select("log_file", "log_pos", F.col("row_index").cast("int"),
-                            "executed_at", "event_type",
-                            *[F.col("image").getItem(f).alias(f) for f in fields])
-            .distinct())
+    images = exploded.select("log_file", "log_pos", F.col("row_index").cast("int"),
+                             "executed_at", "event_type",
+                             *[F.col("image").getItem(f).alias(f) for f in fields])
+    return images.distinct() if dedupe else images
 
 
-def order_inserts(entries: DataFrame) -> DataFrame:
+def order_inserts(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """Raw order_info INSERT images, before validation or masking."""
-    return (row_images(entries, ORDER_TABLE, (INSERT,), ORDER_FIELDS)
+    return (row_images(entries, ORDER_TABLE, (INSERT,), ORDER_FIELDS, dedupe)
             .select("log_file", "log_pos", "row_index", "executed_at", *ORDER_FIELDS))
 
 
