@@ -22,7 +22,14 @@ def parse_variant(text: Column | str) -> Column:
 
 
 def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
-    """Adds the parsed VARIANT of ``text_col`` as ``alias``, parsing once per row.
+    """Adds ``alias``: the VARIANT of ``text_col`` when the whole text is one JSON
+    object, else null.  Each row is parsed once.
+
+    Spark's JSON parser stops after the first complete value and ignores what
+    follows, so ``{"a":1}}`` would parse.  The text is therefore parsed inside
+    an array, ``[text]``: trailing garbage then breaks the array, and a second
+    element (``{..},{..}``) is detected.  The text must also start with ``{``
+    and end with ``}`` (JSON whitespace around them allowed).
 
     The parse is produced by a one-element ``inline`` generator.  Filters on
     fields of the parsed value then stay above the generator; without it the
@@ -30,16 +37,15 @@ def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
     parse each row once per referenced field.
     """
     others = [F.col(c) for c in df.columns if c != text_col]
-    pair = F.struct(F.col(text_col).alias(text_col), parse_variant(text_col).alias(alias))
-    return df.select(*others, F.inline(F.array(pair)))
-
-
-def is_object_text(text: Column | str) -> Column:
-    """True when the text, after JSON whitespace, starts an object.
-
-    Combined with a successful parse this means the text is one JSON object.
-    """
-    return F.coalesce(_col(text).rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    text = F.col(text_col)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    pair = F.struct(text.alias(text_col), wrapped.alias("_wrapped"))
+    parsed = df.select(*others, F.inline(F.array(pair)))
+    single = (F.col("_wrapped").isNotNull()
+              & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull())
+    shaped = F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$"), F.lit(False))
+    value = F.when(single & shaped, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    return parsed.withColumn(alias, value).drop("_wrapped")
 
 
 def _path(field: str) -> str:

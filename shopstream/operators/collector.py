@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.jsonvalues import is_object_text, string_field, with_parsed
+from shopstream.functions.jsonvalues import string_field, with_parsed
 from shopstream.functions.time import day_of_timestamp, epoch_ms
 
 EVENT_TOPIC = "event"
@@ -32,7 +32,7 @@ def stamp_and_route(posts: DataFrame, body_col: str = "body",
     """Adds ``accepted``, ``topic`` (start, event or rejected), ``stamped`` JSON text
     and ``log_date`` (UTC day of the receive time) to each post."""
     df = with_parsed(posts, body_col)
-    accepted = F.coalesce(is_object_text(body_col) & F.col("_v").isNotNull(), F.lit(False))
+    accepted = F.col("_v").isNotNull()
     is_event = F.coalesce(string_field(F.col("_v"), "logType") == F.lit("event"), F.lit(False))
     topic = (F.when(~accepted, F.lit(REJECTED))
              .when(is_event, F.lit(EVENT_TOPIC)).otherwise(F.lit(START_TOPIC)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.jsonvalues import (integer_field, is_object_text, non_empty,
+from shopstream.functions.jsonvalues import (integer_field, non_empty,
                                              string_field, text_field, with_parsed)
 from shopstream.functions.time import day_of_ms, hour_of_ms, hours_of_day
 
@@ -45,7 +45,7 @@ def decode_launch_values(topic: DataFrame, value_col: str = "value") -> DataFram
             for wire, name in LAUNCH_FIELDS}
     cols["ts"] = integer_field(F.col("_v"), "ts")
     df = df.withColumns(cols)
-    reason = (F.when(~is_object_text(value_col) | F.col("_v").isNull(), F.lit("not_json"))
+    reason = (F.when(F.col("_v").isNull(), F.lit("not_json"))
               .when(~(non_empty(F.col("mid")) & non_empty(F.col("uid"))), F.lit("missing_field"))
               .when(F.col("ts").isNull(), F.lit("bad_ts")))
     return (df.withColumn("reason", reason)

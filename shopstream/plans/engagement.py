@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import actions as A
 from shopstream.operators import graph as G
 from shopstream.operators import launches as L
+from shopstream.plans.activity import LAUNCHES_CTE
 from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table
 
 
@@ -92,3 +93,91 @@ def approx_month_reach(spark: SparkSession, data_dir: str, rsd: float = 0.005) -
     return (lau.unionByName(act)
             .agg(F.approx_count_distinct("uid", rsd).cast("bigint").alias("accounts"),
                  F.approx_count_distinct("mid", rsd).cast("bigint").alias("devices")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the action queries
+# above return; tests compare them.
+
+ACTIONS_CTE = """
+actions AS (
+  SELECT json_extract_string(value, '$.mid') AS mid,
+         json_extract_string(value, '$.uid') AS uid,
+         json_extract_string(value, '$.appId') AS app_id,
+         json_extract_string(value, '$.area') AS area,
+         json_extract_string(value, '$.os') AS os,
+         json_extract_string(value, '$.logType') AS log_type,
+         json_extract_string(value, '$.eventId') AS event_id,
+         json_extract_string(value, '$.pageId') AS page_id,
+         json_extract_string(value, '$.nextPageId') AS next_page_id,
+         json_extract_string(value, '$.itemId') AS item_id,
+         CAST(json_extract(value, '$.ts') AS BIGINT) AS ts,
+         strftime(make_timestamp(CAST(json_extract(value, '$.ts') AS BIGINT) * 1000), '%Y-%m-%d') AS log_date,
+         strftime(make_timestamp(CAST(json_extract(value, '$.ts') AS BIGINT) * 1000), '%H') AS log_hour
+  FROM (SELECT CASE WHEN json_valid(value) THEN value END AS value
+        FROM (SELECT DISTINCT value FROM action_topic) v) d
+  WHERE CASE WHEN value IS NOT NULL THEN
+          json_type(value) = 'OBJECT'
+          AND coalesce(json_type(value, '$.mid') = 'VARCHAR' AND json_extract_string(value, '$.mid') <> '', false)
+          AND coalesce(json_type(value, '$.uid') = 'VARCHAR' AND json_extract_string(value, '$.uid') <> '', false)
+          AND coalesce(json_type(value, '$.eventId') = 'VARCHAR' AND json_extract_string(value, '$.eventId') <> '', false)
+          AND coalesce(json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT'), false)
+        ELSE false END
+)"""
+
+WINDOWS_CTE = ACTIONS_CTE + """,
+ends AS (
+  SELECT a.*, k FROM actions a, range(CAST(floor(ts / 5000) AS BIGINT) + 1, CAST(floor(ts / 5000) AS BIGINT) + 61) t(k)
+),
+windows AS (
+  SELECT mid, make_timestamp(k * 5000 * 1000) AS window_end, k * 5000 AS end_ms,
+         list_sort(list_distinct(list(uid) FILTER (WHERE event_id = 'coupon'))) AS coupon_uids,
+         list_sort(list_distinct(list(item_id) FILTER (WHERE event_id = 'coupon' AND item_id IS NOT NULL))) AS coupon_items,
+         list_sort(list_distinct(list(event_id))) AS events,
+         list_sort(list_distinct(list(uid) FILTER (WHERE event_id = 'clickItem'))) AS clickers,
+         bool_or(event_id = 'clickItem') AS browsed,
+         count(*) AS actions
+  FROM ends GROUP BY mid, k
+)"""
+
+PARSE_ACTIONS_SQL = f"WITH {ACTIONS_CTE} SELECT * FROM actions"
+
+DEVICE_WINDOW_ACTIVITY_SQL = f"""WITH {WINDOWS_CTE}
+SELECT mid, window_end, coalesce(coupon_uids, []) AS coupon_uids,
+       coalesce(coupon_items, []) AS coupon_items, events, browsed, actions FROM windows"""
+
+COUPON_ABUSE_WINDOWS_SQL = f"""WITH {WINDOWS_CTE}
+SELECT mid, window_end, coupon_uids, coalesce(coupon_items, []) AS coupon_items, events
+FROM windows WHERE len(coalesce(coupon_uids, [])) >= 3 AND NOT browsed"""
+
+CLICK_SUPPRESSED_WINDOWS_SQL = f"""WITH {WINDOWS_CTE}
+SELECT mid, window_end, coupon_uids, clickers
+FROM windows WHERE len(coalesce(coupon_uids, [])) >= 3 AND browsed"""
+
+COUPON_TAKES_BY_ITEM_SQL = f"""WITH {ACTIONS_CTE}
+SELECT log_date, item_id, count(*) AS takes, count(DISTINCT uid) AS accounts, count(DISTINCT mid) AS devices
+FROM actions WHERE event_id = 'coupon' GROUP BY log_date, item_id"""
+
+EVENT_MIX_BY_HOUR_SQL = f"""WITH {ACTIONS_CTE}
+SELECT log_date, log_hour, event_id, count(*) AS actions, count(DISTINCT uid) AS accounts
+FROM actions GROUP BY log_date, log_hour, event_id"""
+
+BUSIEST_DEVICES_BY_DAY_SQL = f"""WITH {ACTIONS_CTE},
+per_device AS (SELECT log_date, mid, count(*) AS actions, count(DISTINCT uid) AS accounts
+               FROM actions GROUP BY log_date, mid)
+SELECT log_date, rank, mid, actions, accounts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY log_date ORDER BY actions DESC, mid) AS INTEGER) AS rank
+  FROM per_device) r WHERE rank <= 10"""
+
+PAGE_TRANSITIONS_SQL = f"""WITH {ACTIONS_CTE},
+moves AS (SELECT page_id, next_page_id, count(*) AS moves, count(DISTINCT uid) AS accounts
+          FROM actions WHERE page_id IS NOT NULL AND next_page_id IS NOT NULL
+          GROUP BY page_id, next_page_id)
+SELECT *, moves / sum(moves) OVER (PARTITION BY page_id) AS share FROM moves"""
+
+SHARED_DEVICE_ACCOUNTS_SQL = f"""WITH {ACTIONS_CTE}, {LAUNCHES_CTE.strip()},
+both_kinds AS (SELECT mid, uid, ts, true AS is_launch FROM launches
+               UNION ALL SELECT mid, uid, ts, false FROM actions)
+SELECT mid, count(DISTINCT uid) AS accounts, count(*) FILTER (WHERE is_launch) AS launches,
+       count(*) FILTER (WHERE NOT is_launch) AS actions, min(ts) AS first_ts, max(ts) AS last_ts
+FROM both_kinds GROUP BY mid HAVING count(DISTINCT uid) >= 2"""
