@@ -46,7 +46,7 @@ def _norm(v):
 
 
 def normalized(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_coarse)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: repr(_coarse(r)))
 
 
 def _coarse(v):
