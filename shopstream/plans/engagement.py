@@ -14,7 +14,7 @@ from shopstream.operators import actions as A
 from shopstream.operators import graph as G
 from shopstream.operators import launches as L
 from shopstream.plans.activity import LAUNCHES_CTE
-from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table
+from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table, spread
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +80,16 @@ def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Links need only the distinct (uid, mid) pairs, so accepted deliveries are
     used without the repeated-delivery shuffle.
     """
-    lau = L.accepted_launches(read_table(spark, data_dir, LAUNCH_TOPIC))
-    act = A.accepted_actions(read_table(spark, data_dir, ACTION_TOPIC))
+    lau = L.accepted_launches(spread(read_table(spark, data_dir, LAUNCH_TOPIC)))
+    act = A.accepted_actions(spread(read_table(spark, data_dir, ACTION_TOPIC)))
     return G.account_clusters(G.account_device_links(lau, act))
 
 
 def approx_month_reach(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Distinct accounts and devices over launches and actions, from HyperLogLog++
     sketches (``rsd`` relative standard deviation) merged map-side."""
-    lau = L.accepted_launches(read_table(spark, data_dir, LAUNCH_TOPIC)).select("uid", "mid")
-    act = A.accepted_actions(read_table(spark, data_dir, ACTION_TOPIC)).select("uid", "mid")
+    lau = L.accepted_launches(spread(read_table(spark, data_dir, LAUNCH_TOPIC))).select("uid", "mid")
+    act = A.accepted_actions(spread(read_table(spark, data_dir, ACTION_TOPIC))).select("uid", "mid")
     return (lau.unionByName(act)
             .agg(F.approx_count_distinct("uid", rsd).cast("bigint").alias("accounts"),
                  F.approx_count_distinct("mid", rsd).cast("bigint").alias("devices")))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import collector as C
 from shopstream.operators import delivery as D
-from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table
+from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table, spread
 
 LOG_POSTS = "log_posts"
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.decoded_deliveries(read_table(spark, data_dir, LAUNCH_TOPIC),
-                                read_table(spark, data_dir, ACTION_TOPIC))
+    return D.decoded_deliveries(spread(read_table(spark, data_dir, LAUNCH_TOPIC)),
+                                spread(read_table(spark, data_dir, ACTION_TOPIC)))
 
 
 def topic_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,4 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collector_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.collector_route_counts(C.stamp_and_route(read_table(spark, data_dir, LOG_POSTS)))
+    return C.collector_route_counts(C.stamp_and_route(spread(read_table(spark, data_dir, LOG_POSTS))))

@@ -56,3 +56,17 @@ def scan_day(df: DataFrame, day_col: str, day: str) -> DataFrame:
 def scan_days(df: DataFrame, day_col: str, first_day: str, last_day: str) -> DataFrame:
     """Rows of an inclusive range of ``yyyy-MM-dd`` days."""
     return df.where(F.col(day_col).between(F.lit(first_day), F.lit(last_day)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan has fewer splits than cores.
+
+    Decoding JSON is the heaviest per-row work of the topic jobs.  A large
+    landed topic has many splits and is decoded where it lies; a thin input
+    (one small file is one split) would otherwise be decoded by a single
+    task, so it is first spread with a round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,11 +11,13 @@ aggregate cannot withdraw a row it already emitted, so the job works by
 recomputation instead:
 
 1. each micro-batch appends its decoded actions to an action store
-   partitioned by epoch hour of ts (undecodable values go to quarantine);
+   partitioned by UTC day and sorted by hour and device inside each file
+   (undecodable values go to quarantine);
 2. the (device, minute) keys whose windows the batch's actions fall in are
    the touched keys (at most six minutes per action);
-3. the actions of those devices in the hours that can reach those windows
-   are read back from the store, and the touched keys' alerts are recomputed
+3. the actions in the hours that can reach those windows are read back from
+   the store (day partitions pruned, hours skipped through row-group
+   statistics), and the touched keys' alerts are recomputed
    with the batch operators (five-second panes expanded to windows);
 4. the alert table's touched days are rewritten: alerts of touched keys are
    replaced, and keys that no longer qualify keep a tombstone row
@@ -34,9 +36,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.operators import actions as A
 from shopstream.session import apply_job_settings
 from shopstream.sources import sinks
+from shopstream.sources.tables import spread
 
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 
 ALERT_COLUMNS = ["id", "mid", "uids", "item_ids", "events", "ts"]
 
@@ -53,7 +57,7 @@ STORE_SCHEMA = T.StructType([
     T.StructField("mid", T.StringType()), T.StructField("uid", T.StringType()),
     T.StructField("event_id", T.StringType()), T.StructField("item_id", T.StringType()),
     T.StructField("ts", T.LongType()), T.StructField("hour_key", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("day_key", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -95,6 +99,21 @@ def recompute_alerts(store: DataFrame, keys: DataFrame, window_ms: int = A.WINDO
     return A.throttle_alerts(in_keys.where(A.qualifies()))
 
 
+def read_store(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
+    """Stored actions of the hours that can reach the windows of the touched keys:
+    from five minutes before each touched minute to its end."""
+    lo = F.floor((F.col("minute") * F.lit(MINUTE_MS) - F.lit(A.WINDOW_MS)) / F.lit(HOUR_MS))
+    hi = F.floor((F.col("minute") * F.lit(MINUTE_MS) + F.lit(MINUTE_MS)) / F.lit(HOUR_MS))
+    hours = keys.select(F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint")))
+                        .alias("hour_key")).distinct()
+    hour_list = [r[0] for r in hours.limit(sinks.MAX_LITERAL_PARTITIONS + 1).collect()]
+    days = sorted({h * HOUR_MS // DAY_MS for h in hour_list})
+    table = sinks.read_if_exists(spark, store, STORE_SCHEMA)
+    if len(hour_list) > sinks.MAX_LITERAL_PARTITIONS:
+        return table.join(hours, "hour_key", "left_semi")
+    return table.where(F.col("day_key").isin(days) & F.col("hour_key").isin(hour_list))
+
+
 def upsert_alerts(spark: SparkSession, fresh: DataFrame, keys: DataFrame, table: str,
                   stage: str) -> None:
     """Replace the alerts of the touched keys; touched keys without an alert keep a
@@ -127,21 +146,18 @@ def coupon_alert_job(spark: SparkSession, action_stream: DataFrame, table: str,
     stage = f"{checkpoint}/staging"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = A.decode_action_values(batch).persist()
+        decoded = A.decode_action_values(spread(batch)).persist()
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select("record_id", "reason", "value")
             sinks.append_batch(rejects, quarantine, batch_id)
+            hour = F.floor(F.col("ts") / F.lit(HOUR_MS)).cast("bigint")
             accepted = (decoded.where(F.col("reason").isNull())
-                        .select("mid", "uid", "event_id", "item_id", "ts",
-                                F.floor(F.col("ts") / F.lit(HOUR_MS)).cast("bigint").alias("hour_key")))
-            sinks.append_batch(accepted, store, batch_id, ["hour_key"])
+                        .select("mid", "uid", "event_id", "item_id", "ts", hour.alias("hour_key"),
+                                F.floor(F.col("ts") / F.lit(DAY_MS)).cast("bigint").alias("day_key")))
+            sinks.append_batch(accepted, store, batch_id, ["day_key"],
+                               sort_by=["hour_key", "mid", "ts"])
             keys = touched_minutes(accepted).persist()
-            # Hours that hold actions able to reach the touched windows.
-            lo = F.floor((F.col("minute") * F.lit(MINUTE_MS) - F.lit(A.WINDOW_MS)) / F.lit(HOUR_MS))
-            hi = F.floor((F.col("minute") * F.lit(MINUTE_MS) + F.lit(MINUTE_MS)) / F.lit(HOUR_MS))
-            hours = keys.select(F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint")))
-                                .alias("hour_key")).distinct()
-            stored = sinks.read_partitions(spark, store, STORE_SCHEMA, "hour_key", hours)
+            stored = read_store(spark, store, keys)
             fresh = recompute_alerts(stored, keys).persist()
             upsert_alerts(spark, fresh, keys, table, f"{stage}/batch={batch_id}")
             if preview_rows:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.operators import launches as L
 from shopstream.session import apply_job_settings
 from shopstream.sources import sinks
+from shopstream.sources.tables import spread
 
 DAU_SCHEMA = T.StructType([
     T.StructField("mid", T.StringType()), T.StructField("uid", T.StringType()),
@@ -71,7 +72,7 @@ def dau_job(spark: SparkSession, launch_stream: DataFrame, table: str, checkpoin
     stage = f"{checkpoint}/staging"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = L.decode_launch_values(batch).persist()
+        decoded = L.decode_launch_values(spread(batch)).persist()
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select(
                 "record_id", "reason", "value")

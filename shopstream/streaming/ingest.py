@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.operators.collector import stamp_and_route
 from shopstream.session import apply_job_settings
 from shopstream.sources import sinks
+from shopstream.sources.tables import spread
 
 
 def log_ingest_job(spark: SparkSession, post_stream: DataFrame, archive: str, topics: str,
@@ -32,7 +33,7 @@ def log_ingest_job(spark: SparkSession, post_stream: DataFrame, archive: str, to
     apply_job_settings(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        routed = stamp_and_route(batch).persist()
+        routed = stamp_and_route(spread(batch)).persist()
         try:
             accepted = routed.where(F.col("accepted"))
             lines = accepted.select(F.col("stamped").alias("value"), "log_date",
