@@ -260,3 +260,59 @@ def alerts_by_day(alerts: DataFrame) -> DataFrame:
     return (counts.join(accounts, "day", "left")
             .select("day", "alerts", "devices",
                     F.coalesce(F.col("accounts"), F.lit(0)).cast("bigint").alias("accounts")))
+
+
+# ---------------------------------------------------------------- emission latency
+
+
+def first_arrivals(topic: DataFrame) -> DataFrame:
+    """Action records with ``arrived_ms``, the first arrival of their value text.
+
+    Repeated deliveries collapse to one action that counts from its earliest
+    delivery; the minimum is merged map-side per value.
+    """
+    earliest = (topic.groupBy("value")
+                .agg(F.min(F.unix_millis("arrived_at")).alias("arrived_ms")))
+    return accepted_actions(earliest, keep=["arrived_ms"])
+
+
+def alert_emission_latency(alerts: DataFrame, actions: DataFrame,
+                           min_accounts: int = MIN_COUPON_ACCOUNTS,
+                           trigger_ms: int = SLIDE_MS, window_ms: int = WINDOW_MS,
+                           slide_ms: int = SLIDE_MS) -> DataFrame:
+    """When each alert could first be written, against a ``trigger_ms`` trigger.
+
+    An alert's window qualifies once coupon actions of ``min_accounts`` of its
+    accounts have arrived: ``ready_ms`` is the ``min_accounts``-th smallest of
+    the accounts' first coupon arrivals in the window.  The alert is written at
+    the next trigger boundary, ``emitted_ms``.  ``trigger_wait_ms`` is the time
+    spent waiting for that trigger and ``after_window_ms`` the time from the
+    window end to emission (negative arrivals before the end shorten it).
+
+    Alerts are matched to actions through their 5-second panes with an
+    equi-join on (mid, pane), never with a range condition over a whole device.
+    """
+    panes_per_window = _window_parameters(window_ms, slide_ms)
+    alert_panes = alerts.select(
+        "id", "mid", "uids", F.col("ts").alias("end_ms"),
+        F.explode(F.sequence(F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") - panes_per_window,
+                             F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") - 1))
+        .alias("pane"))
+    coupons = (actions.where(F.col("event_id") == COUPON)
+               .select("mid", "uid", "ts", "arrived_ms",
+                       F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint").alias("pane")))
+    matched = (alert_panes.join(coupons, ["mid", "pane"])
+               .where(F.array_contains("uids", F.col("uid"))))
+    per_account = (matched.groupBy("id", "mid", "end_ms", "uid")
+                   .agg(F.min("arrived_ms").alias("first_ms")))
+    ready = (per_account.groupBy("id", "mid", "end_ms")
+             .agg(F.sort_array(F.collect_list("first_ms")).alias("_firsts"))
+             .withColumn("ready_ms", F.col("_firsts")[min_accounts - 1]))
+    emitted = (F.floor((F.col("ready_ms") + F.lit(trigger_ms - 1)) / F.lit(trigger_ms))
+               * F.lit(trigger_ms)).cast("bigint")
+    return ready.select(
+        "id", "mid", F.col("end_ms").alias("ts"),
+        F.timestamp_millis("ready_ms").alias("ready_at"),
+        F.timestamp_millis(emitted).alias("emitted_at"),
+        (emitted - F.col("ready_ms")).alias("trigger_wait_ms"),
+        (emitted - F.col("end_ms")).alias("after_window_ms"))

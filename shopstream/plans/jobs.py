@@ -141,3 +141,10 @@ def coupon_alert_backfill(spark: SparkSession, data_dir: str, first_day: str = B
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alert summary over the alerts of the whole event topic (batch)."""
     return A.alerts_by_day(A.coupon_alerts(actions(spark, data_dir)))
+
+
+def alert_emission_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert: when its qualifying coupon actions had arrived, when the five-second
+    trigger would write it, and the delay from the window end."""
+    arrived = A.first_arrivals(read_table(spark, data_dir, ACTION_TOPIC))
+    return A.alert_emission_latency(A.coupon_alerts(arrived), arrived)
