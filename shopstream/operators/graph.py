@@ -55,14 +55,14 @@ def account_clusters(links: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
         via_devices = (links.join(device_label, "mid")
                        .groupBy("uid").agg(F.min("label").alias("via")))
         stepped = (labels.join(via_devices, "uid", "left")
-                   .select("uid", F.least("label", F.coalesce("via", "label")).alias("label")))
+                   .select("uid", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("via", "label")).alias("label")))
         parent = stepped.select(F.col("uid").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("uid", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = _checkpointed(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "uid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        jumped = _checkpointed(
+            stepped.join(parent, "label", "left")
+            .select("uid", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("uid", "label")
         if changed == 0:
             break
     else:
