@@ -148,3 +148,36 @@ def alert_emission_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     trigger would write it, and the delay from the window end."""
     arrived = A.first_arrivals(read_table(spark, data_dir, ACTION_TOPIC))
     return A.alert_emission_latency(A.coupon_alerts(arrived), arrived)
+
+
+def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of each order after the change log went through the state job."""
+    from shopstream.streaming import order_state as SJ
+
+    wd = work_dir(spark, "order_current_state")
+    stream = read_changelog(spark, table_path(data_dir, "binlog_entries"))
+    _finish(SJ.order_state_job(spark, stream, f"{wd}/state", f"{wd}/checkpoint",
+                               trigger=AVAILABLE_NOW))
+    return SJ.current_orders(spark.read.schema(SJ.STATE_SCHEMA).parquet(f"{wd}/state"))
+
+
+def build_sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse build written partitioned by dt (covered days replaced), read back."""
+    from shopstream.sources.sinks import write_partitions
+
+    wd = work_dir(spark, "build_sale_detail")
+    write_partitions(search.build_sale_detail(spark, data_dir), f"{wd}/sale_detail", "dt")
+    return spark.read.parquet(f"{wd}/sale_detail").select(*search.W.SALE_DETAIL_BUILD_COLUMNS)
+
+
+def user_level_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged account levels, published as a new version of the account table."""
+    import uuid
+
+    from shopstream.plans import orders as order_plans
+    from shopstream.sources.sinks import read_current, replace_atomically
+
+    wd = work_dir(spark, "user_level_merge")
+    replace_atomically(spark, order_plans.user_level_merge(spark, data_dir), f"{wd}/accounts",
+                       uuid.uuid4().hex)
+    return read_current(spark, f"{wd}/accounts")
