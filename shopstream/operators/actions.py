@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.jsonvalues import (integer_field, non_empty,
                                              string_field, text_field, with_parsed)
 from shopstream.functions.time import day_of_ms, hour_of_ms, minute_of_ms
+from shopstream.session import checkpoint_root
 
 # Wire field name -> column name of an action record.  The key fields must be
 # non-empty JSON strings; the others are kept as given, numbers as their digits.
@@ -209,44 +210,130 @@ def qualifies(min_accounts: int = MIN_COUPON_ACCOUNTS) -> Column:
     return (F.size("coupon_uids") >= min_accounts) & ~F.col("browsed")
 
 
+def candidate_windows(panes: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
+                      window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Windows with at least ``min_accounts`` coupon accounts, with their clickers.
+
+    Only panes holding a coupon or a click can decide the rule, so only those
+    are expanded to windows; the other panes are joined in later for the few
+    windows that need their item and action-type sets.
+    """
+    panes_per_window = _window_parameters(window_ms, slide_ms)
+    deciding = panes.where((F.size("coupon_uids") > 0) | (F.size("clickers") > 0))
+    ends = deciding.select(
+        "mid", "coupon_uids", "clickers",
+        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(panes_per_window))).alias("k"))
+    windows = (ends.groupBy("mid", "k")
+               .agg(_merged_set("coupon_uids").alias("coupon_uids"),
+                    _merged_set("clickers").alias("clickers"))
+               .where(F.size("coupon_uids") >= min_accounts))
+    return windows.select("mid", (F.col("k") * F.lit(slide_ms)).alias("end_ms"),
+                          "coupon_uids", "clickers", (F.size("clickers") > 0).alias("browsed"))
+
+
+def window_details(windows: DataFrame, panes: DataFrame, window_ms: int = WINDOW_MS,
+                   slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Adds ``coupon_items`` and ``events`` to (mid, end_ms, ...) windows by joining
+    each window's panes on (mid, pane) and merging their sets.
+
+    The window's own columns ride along as grouping keys, so the windows are
+    not computed a second time for a join back.
+    """
+    panes_per_window = _window_parameters(window_ms, slide_ms)
+    k = F.floor(F.col("end_ms") / F.lit(slide_ms)).cast("bigint")
+    keys = windows.columns
+    covered = windows.select(*keys, F.explode(F.sequence(k - panes_per_window, k - 1)).alias("pane"))
+    return (covered.join(panes.select("mid", "pane", "coupon_items", "events"), ["mid", "pane"])
+            .groupBy(*keys)
+            .agg(_merged_set("coupon_items").alias("coupon_items"),
+                 _merged_set("events").alias("events")))
+
+
 def coupon_abuse_windows(windows: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS) -> DataFrame:
     """Windows where ``min_accounts`` or more accounts took coupons on one device
-    and no item was clicked by anyone."""
+    and no item was clicked by anyone (from full ``device_windows``)."""
     return (windows.where(qualifies(min_accounts))
             .select("mid", "window_end", "coupon_uids", "coupon_items", "events"))
 
 
-def click_suppressed_windows(windows: DataFrame,
-                             min_accounts: int = MIN_COUPON_ACCOUNTS) -> DataFrame:
-    """Windows with enough coupon accounts that an item click suppressed."""
-    return (windows.where((F.size("coupon_uids") >= min_accounts) & F.col("browsed"))
-            .select("mid", "window_end", "coupon_uids", "clickers"))
+def materialized_panes(actions: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Pane summaries written once to the checkpoint folder.
+
+    The rule and the window details read the panes in two branches that need
+    different columns, so Spark cannot reuse one exchange for both; without
+    this the topic would be decoded and aggregated twice.
+    """
+    checkpoint_root(actions.sparkSession)
+    return device_panes(actions, slide_ms).checkpoint(eager=True)
+
+
+def abuse_windows(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
+                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """``coupon_abuse_windows`` straight from actions, expanding only deciding panes."""
+    panes = materialized_panes(actions, slide_ms)
+    qualifying = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(~F.col("browsed"))
+    detailed = window_details(qualifying, panes, window_ms, slide_ms)
+    return detailed.select("mid", F.timestamp_millis("end_ms").alias("window_end"), "coupon_uids",
+                           "coupon_items", "events")
+
+
+def click_suppressed_windows(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
+                             window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Windows with enough coupon accounts that an item click suppressed, with clickers."""
+    panes = device_panes(actions, slide_ms)
+    suppressed = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(F.col("browsed"))
+    return suppressed.select("mid", F.timestamp_millis("end_ms").alias("window_end"),
+                             "coupon_uids", "clickers")
+
+
+def latest_per_minute(qualifying: DataFrame) -> DataFrame:
+    """Per device and UTC minute of the window end, the qualifying window with the
+    latest end (keeps ``mid``, ``end_ms``, ``coupon_uids``)."""
+    minute = F.floor(F.col("end_ms") / F.lit(60_000)).cast("bigint")
+    latest = F.max_by(F.struct("end_ms", "coupon_uids"), F.col("end_ms"))
+    return (qualifying.groupBy("mid", minute.alias("minute")).agg(latest.alias("w"))
+            .select("mid", F.col("w.end_ms").alias("end_ms"), F.col("w.coupon_uids").alias("coupon_uids")))
+
+
+def alert_documents(windows: DataFrame) -> DataFrame:
+    """Alert documents from detailed windows: ``id`` (mid + '_' + yyyy-MM-dd HH:mm of
+    the end), ``mid``, ``uids``, ``item_ids``, ``events``, ``ts`` (end in epoch ms)."""
+    return windows.select(
+        F.concat(F.col("mid"), F.lit("_"), minute_of_ms(F.col("end_ms"))).alias("id"),
+        "mid", F.col("coupon_uids").alias("uids"), F.col("coupon_items").alias("item_ids"),
+        "events", F.col("end_ms").alias("ts"))
 
 
 def throttle_alerts(qualifying: DataFrame) -> DataFrame:
     """At most one alert per device and UTC minute of the window end: the window
-    with the latest end survives.
-
-    Output: ``id`` (mid + '_' + yyyy-MM-dd HH:mm of the end), ``mid``, ``uids``,
-    ``item_ids``, ``events``, ``ts`` (end in epoch ms).
-    """
+    with the latest end survives (from fully detailed windows)."""
     minute = F.floor(F.col("end_ms") / F.lit(60_000)).cast("bigint")
     latest = F.max_by(F.struct("end_ms", "coupon_uids", "coupon_items", "events"), F.col("end_ms"))
     per_minute = qualifying.groupBy("mid", minute.alias("minute")).agg(latest.alias("w"))
-    return per_minute.select(
-        F.concat(F.col("mid"), F.lit("_"), minute_of_ms(F.col("w.end_ms"))).alias("id"),
-        "mid",
-        F.col("w.coupon_uids").alias("uids"),
-        F.col("w.coupon_items").alias("item_ids"),
-        F.col("w.events").alias("events"),
-        F.col("w.end_ms").alias("ts"))
+    return alert_documents(per_minute.select(
+        "mid", "w.end_ms", "w.coupon_uids", "w.coupon_items", "w.events"))
 
 
 def coupon_alerts(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
-                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Alert documents from actions: windows, rule, per-minute throttle."""
-    windows = device_windows(actions, window_ms, slide_ms)
-    return throttle_alerts(windows.where(qualifies(min_accounts)))
+                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                  minutes: DataFrame | None = None, materialize: bool = True) -> DataFrame:
+    """Alert documents from actions: the rule is decided on coupon and click panes,
+    the per-minute throttle keeps the latest qualifying window, and only the
+    surviving windows are completed with their item and action-type sets.
+
+    ``minutes`` (mid, minute) restricts the result to those device-minutes.
+    ``materialize=False`` leaves reuse of the panes to the caller (a
+    micro-batch persists its own inputs).
+    """
+    panes = (materialized_panes(actions, slide_ms) if materialize
+             else device_panes(actions, slide_ms))
+    qualifying = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(~F.col("browsed"))
+    if minutes is not None:
+        minute = F.floor(F.col("end_ms") / F.lit(60_000)).cast("bigint")
+        qualifying = qualifying.withColumn("minute", minute).join(minutes, ["mid", "minute"],
+                                                                  "left_semi").drop("minute")
+    surviving = latest_per_minute(qualifying)
+    return alert_documents(window_details(surviving, panes, window_ms, slide_ms))
 
 
 def alerts_by_day(alerts: DataFrame) -> DataFrame:

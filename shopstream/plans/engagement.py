@@ -53,11 +53,11 @@ def device_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_abuse_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.coupon_abuse_windows(A.device_windows(actions(spark, data_dir)))
+    return A.abuse_windows(actions(spark, data_dir))
 
 
 def click_suppressed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.click_suppressed_windows(A.device_windows(actions(spark, data_dir)))
+    return A.click_suppressed_windows(actions(spark, data_dir))
 
 
 def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,20 +83,24 @@ def touched_minutes(actions: DataFrame, window_ms: int = A.WINDOW_MS,
     return actions.select("mid", F.explode(F.sequence(lo, hi)).alias("minute")).distinct()
 
 
-def recompute_alerts(store: DataFrame, keys: DataFrame, window_ms: int = A.WINDOW_MS,
+def relevant_actions(store: DataFrame, keys: DataFrame, window_ms: int = A.WINDOW_MS,
                      slide_ms: int = A.SLIDE_MS) -> DataFrame:
-    """Alerts of the touched (mid, minute) keys from the stored actions."""
+    """Stored actions that lie in a window of a touched (mid, minute) key."""
     first_end = (F.floor(F.col("ts") / F.lit(slide_ms)) + 1) * F.lit(slide_ms)
     last_end = F.floor((F.col("ts") + F.lit(window_ms)) / F.lit(slide_ms)) * F.lit(slide_ms)
     minutes = F.sequence(F.floor(first_end / F.lit(MINUTE_MS)).cast("bigint"),
                          F.floor(last_end / F.lit(MINUTE_MS)).cast("bigint"))
-    relevant = (store.withColumn("minute", F.explode(minutes))
-                .join(keys, ["mid", "minute"], "left_semi")
-                .select("mid", "uid", "event_id", "item_id", "ts").distinct())
-    windows = A.device_windows(relevant, window_ms, slide_ms)
-    in_keys = (windows.withColumn("minute", F.floor(F.col("end_ms") / F.lit(MINUTE_MS)).cast("bigint"))
-               .join(keys, ["mid", "minute"], "left_semi"))
-    return A.throttle_alerts(in_keys.where(A.qualifies()))
+    return (store.withColumn("minute", F.explode(minutes))
+            .join(keys, ["mid", "minute"], "left_semi")
+            .select("mid", "uid", "event_id", "item_id", "ts").distinct())
+
+
+def recompute_alerts(relevant: DataFrame, keys: DataFrame, window_ms: int = A.WINDOW_MS,
+                     slide_ms: int = A.SLIDE_MS) -> DataFrame:
+    """Alerts of the touched (mid, minute) keys from their relevant actions (which the
+    caller persists: the rule and the window details both read them)."""
+    return A.coupon_alerts(relevant, window_ms=window_ms, slide_ms=slide_ms, minutes=keys,
+                           materialize=False)
 
 
 def read_store(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
@@ -157,12 +161,13 @@ def coupon_alert_job(spark: SparkSession, action_stream: DataFrame, table: str,
             sinks.append_batch(accepted, store, batch_id, ["day_key"],
                                sort_by=["hour_key", "mid", "ts"])
             keys = touched_minutes(accepted).persist()
-            stored = read_store(spark, store, keys)
-            fresh = recompute_alerts(stored, keys).persist()
+            relevant = relevant_actions(read_store(spark, store, keys), keys).persist()
+            fresh = recompute_alerts(relevant, keys).persist()
             upsert_alerts(spark, fresh, keys, table, f"{stage}/batch={batch_id}")
             if preview_rows:
                 sinks.preview(fresh.select(*ALERT_COLUMNS).orderBy("ts", "id"), preview_rows)
             fresh.unpersist()
+            relevant.unpersist()
             keys.unpersist()
         finally:
             decoded.unpersist()

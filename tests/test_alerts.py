@@ -48,6 +48,7 @@ def test_alert_cases(spark, name, events, windows, alert_times):
     acts = _actions(spark, events)
     qualifying = A.coupon_abuse_windows(A.device_windows(acts))
     assert qualifying.count() == windows
+    assert A.abuse_windows(acts).count() == windows
     alerts = A.coupon_alerts(acts).orderBy("ts").collect()
     assert [_clock(a.ts) for a in alerts] == alert_times
     for a in alerts:
@@ -91,3 +92,29 @@ def test_windows_equal_brute_force(spark):
                                r.actions)
            for r in A.device_windows(df).collect()}
     assert got == _brute_force(rows)
+
+
+def test_rule_windows_equal_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(600):
+        rows.append((rng.choice(["d1", "d2"]), rng.choice(["u1", "u2", "u3", "u4"]),
+                     rng.choice(["coupon"] * 6 + ["addCart", "clickItem"]),
+                     rng.choice(["1", "2", "3", None]),
+                     BASE_MS + rng.randrange(0, 3_000_000)))
+    df = spark.createDataFrame(rows, "mid string, uid string, event_id string, item_id string, ts long")
+    full = _brute_force(rows)
+    abuse = {(r.mid, int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)):
+             (list(r.coupon_uids), list(r.coupon_items), list(r.events))
+             for r in A.abuse_windows(df).collect()}
+    assert abuse == {k: v[:3] for k, v in full.items() if len(v[0]) >= 3 and not v[3]}
+    suppressed = {(r.mid, int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+                  for r in A.click_suppressed_windows(df).collect()}
+    assert suppressed == {k for k, v in full.items() if len(v[0]) >= 3 and v[3]}
+    alerts = {(a.mid, a.ts): (list(a.uids), list(a.item_ids), list(a.events))
+              for a in A.coupon_alerts(df).collect()}
+    expected = {}
+    for (mid, end), v in sorted(full.items()):
+        if len(v[0]) >= 3 and not v[3]:
+            expected[(mid, end // 60_000)] = (end, v[:3])
+    assert alerts == {(mid, end): v for (mid, _), (end, v) in expected.items()}
