@@ -50,7 +50,7 @@ def run_dau_job(spark: SparkSession, data_dir: str) -> str:
 def dau_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final DAU table after the whole start topic went through the streaming job."""
     wd = run_dau_job(spark, data_dir)
-    return spark.read.schema(DJ.DAU_SCHEMA).parquet(f"{wd}/dau").select(*L.LAUNCH_COLUMNS)
+    return DJ.read_dau(spark, f"{wd}/dau").select(*L.LAUNCH_COLUMNS)
 
 
 def dau_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def run_order_job(spark: SparkSession, data_dir: str) -> str:
 def order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final masked order table after the whole change log went through the job."""
     wd = run_order_job(spark, data_dir)
-    return spark.read.schema(OJ.ORDER_SCHEMA).parquet(f"{wd}/orders").select(*O.ORDER_COLUMNS)
+    return OJ.read_orders(spark, f"{wd}/orders")
 
 
 def order_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def dau_backfill(spark: SparkSession, data_dir: str, first_day: str = BACKFILL_F
     wd = work_dir(spark, "dau_backfill")
     table = f"{wd}/dau"
     DJ.backfill_dau(spark, launches(spark, data_dir), table, first_day, last_day)
-    return (spark.read.schema(DJ.DAU_SCHEMA).parquet(table)
+    return (DJ.read_dau(spark, table)
             .where(F.col("log_date").between(first_day, last_day)).select(*L.LAUNCH_COLUMNS))
 
 
@@ -158,7 +158,7 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_changelog(spark, table_path(data_dir, "binlog_entries"))
     _finish(SJ.order_state_job(spark, stream, f"{wd}/state", f"{wd}/checkpoint",
                                trigger=AVAILABLE_NOW))
-    return SJ.current_orders(spark.read.schema(SJ.STATE_SCHEMA).parquet(f"{wd}/state"))
+    return SJ.current_orders(SJ.read_states(spark, f"{wd}/state"))
 
 
 def build_sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:

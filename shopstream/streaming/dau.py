@@ -1,12 +1,16 @@
 """Streaming daily-active-user job: one launch row per account and UTC day.
 
 Each micro-batch is decoded once; undecodable values go to the quarantine
-folder.  The batch's first launches per (log_date, uid) are merged into the
-DAU table with the same associative ``min`` that defines the first launch, so
-the result does not depend on batch sizes or arrival order, and a launch that
-arrives days late still replaces a later row.  Only the days a batch touches
-are read and rewritten.  The table itself is the job's state: there is no
-unbounded state store and no watermark that would drop late launches.
+folder.  The batch's first launches per (log_date, uid) are appended to the
+DAU table, partitioned by day.  The table is read through ``read_dau``, which
+keeps per (log_date, uid) the launch with the smallest ts (ties on the other
+columns): the same associative ``min`` that defines the first launch.  So the
+result does not depend on batch sizes or arrival order, a launch that arrives
+days late still replaces a later row, and a re-run batch changes nothing.  A
+micro-batch writes only its own rows; a day partition that has gathered many
+files is compacted to one row per account.  The table is the job's state:
+there is no unbounded state store and no watermark that would drop late
+launches.
 
 A change feed records, per batch, the DAU rows that were new or replaced.
 """
@@ -34,35 +38,44 @@ DAU_SCHEMA = T.StructType([
 
 KEY = ["log_date", "uid"]
 
+# A day partition is compacted once a micro-batch finds more files than this.
+MAX_FILES_PER_DAY = 64
+
+
+def read_dau(spark: SparkSession, table: str) -> DataFrame:
+    """The DAU rows of the table: one row per (log_date, uid).  A filter on
+    log_date prunes partitions, since the merge is per day."""
+    rows = sinks.read_if_exists(spark, table, DAU_SCHEMA)
+    return L.first_launch(rows).select(*[f.name for f in DAU_SCHEMA.fields])
+
 
 def merge_dau(spark: SparkSession, first_launches: DataFrame, table: str, stage: str,
-              changes: str | None = None, batch_id: int = 0) -> None:
-    """Upsert first-launch rows into the DAU table, rewriting only touched days."""
-    touched = sinks.partitions_of(first_launches, "log_date")
-    existing = sinks.read_partitions(spark, table, DAU_SCHEMA, "log_date", touched)
-
-    def compute() -> DataFrame:
-        merged = L.first_launch(existing.unionByName(first_launches.select(*existing.columns)))
-        return merged.select(*[f.name for f in DAU_SCHEMA.fields])
-
-    def record_changes(staged: DataFrame) -> None:
-        if changes is None:
-            return
-        cols = [f.name for f in DAU_SCHEMA.fields]
-        old_keys = existing.select(*KEY).withColumn("_had", F.lit(True))
-        changed = (staged.select(*cols).join(existing.select(*cols), cols, "left_anti")
+              changes: str | None = None, batch_id: int = 0,
+              max_files: int = MAX_FILES_PER_DAY) -> None:
+    """Add first-launch rows to the DAU table: record the change feed, append the
+    rows to their days, and compact days that have gathered many files."""
+    cols = [f.name for f in DAU_SCHEMA.fields]
+    rows = first_launches.select(*cols)
+    days = [r[0] for r in rows.select("log_date").distinct().collect()]
+    if changes is not None:
+        current = read_dau(spark, table).where(F.col("log_date").isin(days))
+        before = current.join(rows.select(*KEY), KEY, "left_semi")
+        after = L.first_launch(before.unionByName(rows)).select(*cols)
+        old_keys = before.select(*KEY).withColumn("_had", F.lit(True))
+        changed = (after.join(before, cols, "left_anti")
                    .join(old_keys, KEY, "left")
                    .withColumn("change", F.when(F.col("_had"), F.lit("replaced")).otherwise(F.lit("new")))
                    .drop("_had"))
         sinks.append_batch(changed, changes, batch_id)
-
-    sinks.staged_replace(spark, compute, table, "log_date", f"{stage}/batch={batch_id}", DAU_SCHEMA,
-                         before_swap=record_changes)
+    sinks.append_rows(rows, table, "log_date", sort_by=["uid"])
+    crowded = sinks.fragmented_partitions(spark, table, "log_date", days, max_files)
+    sinks.compact_partitions(spark, table, DAU_SCHEMA, "log_date", crowded,
+                             lambda r: L.first_launch(r).select(*cols), f"{stage}/batch={batch_id}")
 
 
 def dau_job(spark: SparkSession, launch_stream: DataFrame, table: str, checkpoint: str,
             quarantine: str, changes: str | None = None,
-            trigger: dict | None = None) -> StreamingQuery:
+            trigger: dict | None = None, max_files: int = MAX_FILES_PER_DAY) -> StreamingQuery:
     """Start the DAU job on a stream of start-topic records.
 
     ``trigger`` defaults to a micro-batch every three seconds; pass
@@ -78,7 +91,7 @@ def dau_job(spark: SparkSession, launch_stream: DataFrame, table: str, checkpoin
                 "record_id", "reason", "value")
             sinks.append_batch(rejects, quarantine, batch_id)
             accepted = decoded.where(F.col("reason").isNull()).select(*L.LAUNCH_COLUMNS)
-            merge_dau(spark, L.first_launch(accepted), table, stage, changes, batch_id)
+            merge_dau(spark, L.first_launch(accepted), table, stage, changes, batch_id, max_files)
         finally:
             decoded.unpersist()
 
@@ -96,4 +109,4 @@ def backfill_dau(spark: SparkSession, launches: DataFrame, table: str, first_day
     rows = (L.first_launch(launches)
             .where(F.col("log_date").between(first_day, last_day))
             .select(*[f.name for f in DAU_SCHEMA.fields]))
-    sinks.write_partitions(rows, table, "log_date")
+    sinks.write_partitions(rows, table, "log_date", sort_by=["uid"])

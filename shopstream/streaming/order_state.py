@@ -2,13 +2,14 @@
 current state of each order, keyed by id.
 
 The table is partitioned by a hash bucket of the id, so the key determines the
-partition and a batch rewrites only the buckets its ids fall in.  Each row
-keeps the last applied change (log position and image) and the set of change
-positions applied so far.  Merging takes the latest change and the union of
-applied positions, so applying the same entries again, in any order or batch
-split, changes nothing.  Deleted orders stay as rows whose last change is a
-DELETE, so an older change that arrives later cannot bring them back; readers
-see only live orders.
+partition.  Each micro-batch appends one row per change image: the change (log
+position and image) and its position as the set of applied changes.  Readers
+(``read_states``) merge the rows of an id by taking the latest change and the
+union of applied positions, so applying the same entries again, in any order or
+batch split, changes nothing.  Buckets that have gathered many files are
+compacted to one row per id.  Deleted orders stay as rows whose last change is
+a DELETE, so an older change that arrives later cannot bring them back;
+``current_orders`` shows only live orders.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from shopstream.sources import sinks
 from shopstream.sources.tables import spread
 
 BUCKETS = 16
+# A bucket is compacted once a micro-batch finds more files than this.
+MAX_FILES_PER_BUCKET = 64
 
 POSITION = T.StructType([
     T.StructField("executed_at", T.TimestampType()), T.StructField("log_file", T.StringType()),
@@ -59,14 +62,19 @@ def merge_states(rows: DataFrame) -> DataFrame:
             .select(*STATE_SCHEMA.fieldNames()))
 
 
+def read_states(spark: SparkSession, table: str) -> DataFrame:
+    """One merged state row per id."""
+    return merge_states(sinks.read_if_exists(spark, table, STATE_SCHEMA))
+
+
 def merge_order_changes(spark: SparkSession, changes: DataFrame, table: str, stage: str,
-                        buckets: int = BUCKETS) -> None:
-    """Apply order change images to the state table, rewriting touched buckets only."""
+                        buckets: int = BUCKETS, max_files: int = MAX_FILES_PER_BUCKET) -> None:
+    """Append order change images to the state table and compact crowded buckets."""
     fresh = change_rows(changes, buckets)
-    touched = fresh.select("bucket").distinct()
-    existing = sinks.read_partitions(spark, table, STATE_SCHEMA, "bucket", touched)
-    sinks.staged_replace(spark, lambda: merge_states(existing.unionByName(fresh)), table,
-                         "bucket", stage, STATE_SCHEMA)
+    sinks.append_rows(fresh, table, "bucket", sort_by=["id"])
+    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+    crowded = sinks.fragmented_partitions(spark, table, "bucket", touched, max_files)
+    sinks.compact_partitions(spark, table, STATE_SCHEMA, "bucket", crowded, merge_states, stage)
 
 
 def current_orders(state: DataFrame) -> DataFrame:

@@ -61,8 +61,9 @@ def test_dau_job_equals_batch_across_batches_and_restart(spark, sf001, scratch):
         _land(spark, chunk, source)
         stream = read_topic(spark, source, options=ONE_FILE)
         DJ.dau_job(spark, stream, table, ckpt, f"{scratch}/quarantine",
-                   changes=f"{scratch}/changes", trigger=AVAILABLE_NOW).awaitTermination()
-    got = spark.read.schema(DJ.DAU_SCHEMA).parquet(table).select(*L.LAUNCH_COLUMNS)
+                   changes=f"{scratch}/changes", trigger=AVAILABLE_NOW,
+                   max_files=2).awaitTermination()
+    got = DJ.read_dau(spark, table).select(*L.LAUNCH_COLUMNS)
     expected = L.first_launch(L.parse_launches(spark.read.parquet(f"{sf001}/launch_topic.parquet")))
     _same(got, expected)
     changes = spark.read.parquet(f"{scratch}/changes")
@@ -70,13 +71,14 @@ def test_dau_job_equals_batch_across_batches_and_restart(spark, sf001, scratch):
     assert changes.where("change = 'new'").count() == got.count()
 
 
-def test_dau_merge_is_repeatable(spark, sf0001, scratch):
+def test_dau_merge_is_repeatable_and_compacts(spark, sf0001, scratch):
     launches = L.parse_launches(spark.read.parquet(f"{sf0001}/launch_topic.parquet"))
     first = L.first_launch(launches)
     table = f"{scratch}/dau"
-    DJ.merge_dau(spark, first, table, f"{scratch}/stage", batch_id=0)
-    DJ.merge_dau(spark, first, table, f"{scratch}/stage", batch_id=0)
-    _same(spark.read.schema(DJ.DAU_SCHEMA).parquet(table).select(*L.LAUNCH_COLUMNS), first)
+    for batch_id in range(4):
+        DJ.merge_dau(spark, first, table, f"{scratch}/stage", batch_id=batch_id, max_files=2)
+    _same(DJ.read_dau(spark, table).select(*L.LAUNCH_COLUMNS), first)
+    assert spark.read.parquet(table).count() <= 2 * first.count()
 
 
 def test_order_job_equals_batch_across_batches_and_restart(spark, sf001, scratch):
@@ -86,10 +88,10 @@ def test_order_job_equals_batch_across_batches_and_restart(spark, sf001, scratch
         _land(spark, chunk, source)
         stream = read_changelog(spark, source, options=ONE_FILE)
         for q in OJ.order_job(spark, stream, table, ckpt, f"{scratch}/rejects",
-                              hourly=f"{scratch}/hourly", trigger=AVAILABLE_NOW):
+                              hourly=f"{scratch}/hourly", trigger=AVAILABLE_NOW, max_files=1):
             q.awaitTermination()
     entries = spark.read.parquet(f"{sf001}/binlog_entries.parquet")
-    got = spark.read.schema(OJ.ORDER_SCHEMA).parquet(table).select(*O.ORDER_COLUMNS)
+    got = OJ.read_orders(spark, table)
     _same(got, O.order_rows(entries))
     hourly = spark.read.schema(OJ.HOURLY_SCHEMA).parquet(f"{scratch}/hourly").select(
         "create_date", "create_hour", "orders", "amount")

@@ -15,8 +15,8 @@ def test_order_state_merge_is_order_free_and_repeatable(spark, sf001, scratch):
     late, early = changes.where(F.col("log_pos") % 2 == 0), changes.where(F.col("log_pos") % 2 == 1)
     table = f"{scratch}/state"
     for i, part in enumerate([late, early, late]):
-        SJ.merge_order_changes(spark, part, table, f"{scratch}/stage{i}")
-    got = SJ.current_orders(spark.read.schema(SJ.STATE_SCHEMA).parquet(table))
+        SJ.merge_order_changes(spark, part, table, f"{scratch}/stage{i}", max_files=1)
+    got = SJ.current_orders(SJ.read_states(spark, table))
     assert normalized(got.collect()) == normalized(O.order_current_state(changes).collect())
 
 
