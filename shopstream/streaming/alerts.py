@@ -126,6 +126,8 @@ def upsert_alerts(spark: SparkSession, fresh: DataFrame, keys: DataFrame, table:
     touched_days = keyed.select("alert_day").distinct()
     existing = sinks.read_partitions(spark, table, ALERT_SCHEMA, "alert_day", touched_days)
     cols = [f.name for f in ALERT_SCHEMA.fields]
+    if fresh.isEmpty() and existing.join(keys, ["mid", "minute"], "left_semi").isEmpty():
+        return
 
     def compute() -> DataFrame:
         new_rows = alert_rows(fresh)
@@ -153,7 +155,7 @@ def coupon_alert_job(spark: SparkSession, action_stream: DataFrame, table: str,
         decoded = A.decode_action_values(spread(batch)).persist()
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select("record_id", "reason", "value")
-            sinks.append_batch(rejects, quarantine, batch_id)
+            sinks.append_batch(rejects, quarantine, batch_id, skip_empty=True)
             hour = F.floor(F.col("ts") / F.lit(HOUR_MS)).cast("bigint")
             accepted = (decoded.where(F.col("reason").isNull())
                         .select("mid", "uid", "event_id", "item_id", "ts", hour.alias("hour_key"),

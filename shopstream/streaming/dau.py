@@ -89,7 +89,7 @@ def dau_job(spark: SparkSession, launch_stream: DataFrame, table: str, checkpoin
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select(
                 "record_id", "reason", "value")
-            sinks.append_batch(rejects, quarantine, batch_id)
+            sinks.append_batch(rejects, quarantine, batch_id, skip_empty=True)
             accepted = decoded.where(F.col("reason").isNull()).select(*L.LAUNCH_COLUMNS)
             merge_dau(spark, L.first_launch(accepted), table, stage, changes, batch_id, max_files)
         finally:
