@@ -44,7 +44,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table by name."""
+    """A landed table by name.
+
+    Days and hours of every answer are UTC, and Spark renders timestamps in the
+    session time zone, so reading pins the session to UTC first.
+    """
+    from shopstream.session import apply_job_settings
+
+    apply_job_settings(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
