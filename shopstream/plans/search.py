@@ -178,3 +178,46 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return W.orphan_order_lines(read_table(spark, data_dir, "order_lines"), orders(spark, data_dir),
                                 read_table(spark, data_dir, "sku_dim"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the warehouse
+# summaries above return; tests compare them.
+
+_DECIMAL_TEXT = "'-?[0-9]+([.][0-9]+)?'"
+
+TOP_SKUS_BY_AMOUNT_SQL = """
+WITH per_sku AS (
+  SELECT dt, sku_id, CAST(sum(order_amount) AS DECIMAL(26, 2)) AS amount,
+         CAST(sum(sku_num) AS BIGINT) AS quantity, count(DISTINCT user_id) AS buyers
+  FROM sale_daycount GROUP BY dt, sku_id)
+SELECT dt, rank, sku_id, amount, quantity, buyers FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY dt ORDER BY amount DESC, sku_id) AS INTEGER) AS rank
+  FROM per_sku) r
+WHERE rank <= 10"""
+
+SALES_BY_AGE_GENDER_SQL = f"""
+WITH typed AS (
+  SELECT dt, user_gender, sku_num, order_amount,
+         CASE WHEN regexp_full_match(user_age, {_DECIMAL_TEXT})
+              THEN CAST(trunc(CAST(user_age AS DECIMAL(38, 10))) AS INTEGER) END AS age
+  FROM sale_daycount)
+SELECT dt, user_gender,
+       CASE WHEN age < 20 THEN 'under_20' WHEN age BETWEEN 20 AND 29 THEN '20_29'
+            WHEN age BETWEEN 30 AND 100 THEN '30_100' ELSE 'other' END AS band,
+       count(*) AS rows, CAST(sum(sku_num) AS BIGINT) AS quantity,
+       CAST(sum(order_amount) AS DOUBLE) AS amount
+FROM typed GROUP BY ALL"""
+
+SALE_DETAIL_QUALITY_SQL = f"""
+WITH copies AS (SELECT *, count(*) AS n FROM sale_daycount GROUP BY ALL)
+SELECT dt, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(CASE WHEN user_age IS NULL OR NOT regexp_full_match(user_age, {_DECIMAL_TEXT})
+                     THEN n ELSE 0 END) AS BIGINT) AS bad_age,
+       CAST(sum(CASE WHEN regexp_full_match(user_age, {_DECIMAL_TEXT})
+                      AND trunc(CAST(user_age AS DECIMAL(38, 10))) > 100 THEN n ELSE 0 END) AS BIGINT)
+         AS age_over_100,
+       CAST(sum(CASE WHEN sku_name IS NULL THEN n ELSE 0 END) AS BIGINT) AS null_name,
+       CAST(sum(CASE WHEN user_gender IS NULL THEN n ELSE 0 END) AS BIGINT) AS null_gender,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated
+FROM copies GROUP BY dt"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopstream.plans import activity, engagement, orders
+from shopstream.plans import activity, engagement, orders, search
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -45,6 +45,9 @@ CASES = {
     "order_current_state": (orders.order_current_state, orders.ORDER_CURRENT_STATE_SQL),
     "order_status_history": (orders.order_status_history, orders.ORDER_STATUS_HISTORY_SQL),
     "time_to_pay_by_day": (orders.time_to_pay_by_day, orders.TIME_TO_PAY_BY_DAY_SQL),
+    "top_skus_by_amount": (search.top_skus_by_amount, search.TOP_SKUS_BY_AMOUNT_SQL),
+    "sales_by_age_gender": (search.sales_by_age_gender, search.SALES_BY_AGE_GENDER_SQL),
+    "sale_detail_quality": (search.sale_detail_quality, search.SALE_DETAIL_QUALITY_SQL),
 }
 
 
