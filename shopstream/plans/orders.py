@@ -199,3 +199,18 @@ SELECT CAST(timezone('UTC', created) AS DATE) AS day, count(*) AS paid_orders,
        avg((epoch_us(paid) - epoch_us(created)) / 1000000.0) AS avg_wait,
        max((epoch_us(paid) - epoch_us(created)) / 1000000.0) AS max_wait
 FROM per_order WHERE created IS NOT NULL AND paid IS NOT NULL GROUP BY 1"""
+
+ORDER_STATUS_MIX_SQL = f"""WITH {CHANGES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY executed_at DESC, log_file DESC,
+                               log_pos DESC, row_index DESC) AS rn
+  FROM changes),
+state AS (SELECT * FROM ranked WHERE rn = 1 AND event_type <> 'DELETE')
+SELECT CASE WHEN regexp_matches(create_time, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND try_strptime(substr(create_time, 1, 10), '%Y-%m-%d') IS NOT NULL
+            THEN substr(create_time, 1, 10) END AS create_date,
+       order_status, count(*) AS orders,
+       coalesce(CAST(sum(CASE WHEN regexp_full_match(total_amount, '-?[0-9]+([.][0-9]{{1,2}})?')
+                              THEN CAST(total_amount AS DECIMAL(16, 2)) END) AS DECIMAL(26, 2)),
+                CAST(0 AS DECIMAL(26, 2))) AS amount
+FROM state GROUP BY ALL"""

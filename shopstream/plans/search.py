@@ -221,3 +221,19 @@ SELECT dt, CAST(sum(n) AS BIGINT) AS rows,
        CAST(sum(CASE WHEN user_gender IS NULL THEN n ELSE 0 END) AS BIGINT) AS null_gender,
        CAST(sum(n) - count(*) AS BIGINT) AS repeated
 FROM copies GROUP BY dt"""
+
+CATEGORY_REVENUE_ROLLUP_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+joined AS (
+  SELECT CAST(timezone('UTC', l.create_time) AS DATE) AS day, s.category1_id, s.category2_id,
+         s.category3_id, l.sku_num, l.order_price
+  FROM lines l JOIN sku_dim s USING (sku_id))
+SELECT day,
+       CAST(CASE grouping(category1_id, category2_id, category3_id)
+              WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       category1_id, category2_id, category3_id, count(*) AS lines,
+       CAST(sum(sku_num) AS BIGINT) AS quantity,
+       CAST(sum(order_price * sku_num) AS DECIMAL(38, 2)) AS revenue
+FROM joined
+GROUP BY GROUPING SETS ((day, category1_id, category2_id, category3_id),
+                        (day, category1_id, category2_id), (day, category1_id), (day))"""

@@ -48,6 +48,8 @@ CASES = {
     "top_skus_by_amount": (search.top_skus_by_amount, search.TOP_SKUS_BY_AMOUNT_SQL),
     "sales_by_age_gender": (search.sales_by_age_gender, search.SALES_BY_AGE_GENDER_SQL),
     "sale_detail_quality": (search.sale_detail_quality, search.SALE_DETAIL_QUALITY_SQL),
+    "order_status_mix": (orders.order_status_mix, orders.ORDER_STATUS_MIX_SQL),
+    "category_revenue_rollup": (search.category_revenue_rollup, search.CATEGORY_REVENUE_ROLLUP_SQL),
 }
 
 
