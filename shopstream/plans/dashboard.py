@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shopstream.operators import launches as L
 from shopstream.operators import metrics as M
 from shopstream.operators import orders as O
-from shopstream.plans.activity import daily_active_rows, launches
-from shopstream.plans.orders import orders
+from shopstream.plans.activity import FIRST_LAUNCH_CTE, daily_active_rows, launches
+from shopstream.plans.orders import ORDERS_CTE, orders
 
 DAY = "2025-06-15"
 
@@ -50,3 +50,40 @@ def day_over_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_amount": O.order_amount_by_day(orders(spark, data_dir)).select("create_date", "amount"),
     })
     return M.day_over_day(daily)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the dashboard answers
+# above return for the default day; tests compare them.
+
+_HOURS = "hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h))"
+
+REALTIME_TOTAL_SQL = f"""WITH {FIRST_LAUNCH_CTE}, {ORDERS_CTE.strip()}
+SELECT id, name, value FROM (
+  SELECT 0 AS o, 'dau' AS id, '新增日活' AS name,
+         CAST((SELECT count(*) FROM dau WHERE log_date = '{DAY}') AS DOUBLE) AS value
+  UNION ALL
+  SELECT 1, 'new_mid', '新增设备',
+         CAST((SELECT count(*) FROM (SELECT mid, min(log_date) AS first_day FROM launches GROUP BY mid) f
+               WHERE first_day = '{DAY}') AS DOUBLE)
+  UNION ALL
+  SELECT 2, 'order_amount', '新增交易额',
+         CAST(coalesce((SELECT sum(total_amount) FROM orders WHERE create_date = '{DAY}'), 0) AS DOUBLE)
+) t ORDER BY o"""
+
+REALTIME_HOUR_DAU_SQL = f"""WITH {FIRST_LAUNCH_CTE}, {_HOURS}
+SELECT h.hour,
+       count(d.uid) FILTER (WHERE d.log_date = '{DAY}') AS today,
+       count(d.uid) FILTER (WHERE d.log_date = '{M.day_before(DAY)}') AS yesterday
+FROM hours h LEFT JOIN dau d
+  ON d.log_hour = h.hour AND d.log_date IN ('{DAY}', '{M.day_before(DAY)}')
+GROUP BY h.hour"""
+
+REALTIME_HOUR_ORDER_AMOUNT_SQL = f"""WITH {ORDERS_CTE.strip()}, {_HOURS}
+SELECT h.hour,
+       CAST(coalesce(sum(o.total_amount) FILTER (WHERE o.create_date = '{DAY}'), 0) AS DECIMAL(26, 2)) AS today,
+       CAST(coalesce(sum(o.total_amount) FILTER (WHERE o.create_date = '{M.day_before(DAY)}'), 0)
+            AS DECIMAL(26, 2)) AS yesterday
+FROM hours h LEFT JOIN orders o
+  ON o.create_hour = h.hour AND o.create_date IN ('{DAY}', '{M.day_before(DAY)}')
+GROUP BY h.hour"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopstream.plans import activity, engagement, orders, search
+from shopstream.plans import activity, dashboard, engagement, orders, search
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -50,6 +50,10 @@ CASES = {
     "sale_detail_quality": (search.sale_detail_quality, search.SALE_DETAIL_QUALITY_SQL),
     "order_status_mix": (orders.order_status_mix, orders.ORDER_STATUS_MIX_SQL),
     "category_revenue_rollup": (search.category_revenue_rollup, search.CATEGORY_REVENUE_ROLLUP_SQL),
+    "realtime_total": (dashboard.realtime_total, dashboard.REALTIME_TOTAL_SQL),
+    "realtime_hour_dau": (dashboard.realtime_hour_dau, dashboard.REALTIME_HOUR_DAU_SQL),
+    "realtime_hour_order_amount": (dashboard.realtime_hour_order_amount,
+                                   dashboard.REALTIME_HOUR_ORDER_AMOUNT_SQL),
 }
 
 
