@@ -108,7 +108,7 @@ def repeat_bitmap(digests: DataFrame) -> np.ndarray:
 
     sent = digests.select("digest").mapInPandas(send, "owner int, n int, bits int, coded binary, repeated binary")
     bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    for owner, part in sent.groupBy("owner").applyInPandas(answer, "owner int, bitmap binary").toLocalIterator():
+    for owner, part in sent.groupBy("owner").applyInPandas(answer, "owner int, bitmap binary").collect():
         bitmap[owner * len(part):(owner + 1) * len(part)] = np.frombuffer(part, np.uint8)
     return bitmap
 
