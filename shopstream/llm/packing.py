@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.staging import staged
-from shopstream.llm.textblocks import SpanCache, blocks, text_bounds, word_spans
+from shopstream.llm.textblocks import SpanCache, blocks, stops_after_letters, text_bounds, word_spans
 
 CAPACITY = 4096
 #: Pieces that one task packs at a time.
@@ -85,7 +85,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         words = _word_cache(definition.value)
         for batch in batches:
             for block in blocks(batch.column("text")):
-                starts, ends = word_spans(block)
+                # The tokenizer parts letters from a stop after them in any case.
+                starts, ends = word_spans(block, stops_after_letters(block))
                 entries = words.lookup(block.data, starts, ends)
                 ids = words.gather(entries).astype("<u4")
                 counts = np.r_[0, np.cumsum(words.lengths[entries], dtype=np.int64)]

@@ -46,8 +46,13 @@ class PieceModel:
             elif not (library.is_control(i) or library.is_unknown(i) or library.is_unused(i)):
                 self.ids[piece], self.scores[piece] = i, library.get_score(i)
                 surfaces[i] = piece.replace(MARK, " ").encode()
-        if any(MARK in p.lstrip(MARK) or "\n" in p for p in self.ids):
-            raise ValueError("pieces that reach over a space or a line end are not supported")
+        # Bytes that may stand side by side within a piece; between any others a token ends.
+        self.joined = np.zeros((256, 256), bool)
+        self.joined[:, 0x80:0xC0] = True  # inside a character
+        for piece in self.ids:
+            letters = [c.encode() for c in piece.replace(MARK, " ")]
+            for a, b in zip(letters, letters[1:]):
+                self.joined[a[-1], b[0]] = True
         self.surface_lengths = np.fromiter(map(len, surfaces), np.int64, size)
         self.surface_starts = np.cumsum(self.surface_lengths) - self.surface_lengths
         self.surface_bytes = np.frombuffer(b"".join(surfaces), np.uint8)
@@ -150,12 +155,11 @@ def _model(content: bytes) -> tuple[PieceModel, SpanCache]:
     return model, SpanCache(model.encode_spans)
 
 
-def _chunks(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Spans that no piece reaches over: each starts a text, follows a line end or opens spaces."""
-    space, n = block.data == ord(" "), len(block.data)
+def _chunks(block: Block, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans that no piece reaches over, so that each can be encoded on its own."""
+    n = len(block.data)
     opens = np.zeros(n + 1, bool)
-    opens[1:n] = space[1:] & ~space[:-1]
-    opens[1:] |= block.data == ord("\n")
+    opens[1:n] = ~joined[block.data[:-1], block.data[1:]]
     opens[block.offsets] = True
     opens[n] = False
     starts = np.flatnonzero(opens)
@@ -179,7 +183,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
             texts = pc.replace_substring(texts, MARK, " ")
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
             for block in blocks(texts):
-                starts, ends = _chunks(block)
+                starts, ends = _chunks(block, model.joined)
                 entries = cache.lookup(block.data, starts, ends)
                 ids = cache.gather(entries)
                 bounds = np.r_[0, np.cumsum(cache.lengths[entries], dtype=np.int64)][text_bounds(block, starts)]

@@ -27,6 +27,10 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
+_LETTER, _STOP = np.zeros((2, 256), bool)
+_LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
+_STOP[list(b".,;:!?")] = True
+
 
 class Block:
     """Whole texts laid end to end: ``data`` bytes, text i at ``offsets[i]:offsets[i + 1]``."""
@@ -82,8 +86,11 @@ def span_hashes(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((running[ends] - running[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of non-space bytes, none reaching over two texts."""
+def word_spans(block: Block, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of non-space bytes, none reaching over two texts.
+
+    ``cuts`` holds further positions where a run ends and the next begins.
+    """
     space = IS_SPACE[block.data]
     before = np.empty(len(space) + 1, bool)
     before[0] = True
@@ -93,9 +100,16 @@ def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
     after[:-1] = space
     after[-1] = True
     after[block.offsets] = True
+    if cuts is not None:
+        before[cuts] = after[cuts] = True
     return np.flatnonzero(before[:-1] & ~space), np.flatnonzero(after[1:] & ~space) + 1
 
 
+def stops_after_letters(block: Block) -> np.ndarray:
+    """Positions of stops that follow a letter, as cuts that part "word." into "word" and "."."""
+    return np.flatnonzero(_LETTER[block.data[:-1]] & _STOP[block.data[1:]]) + 1
+
+
 def text_bounds(block: Block, starts: np.ndarray) -> np.ndarray:
     """For spans sorted by start: spans of text i are ``bounds[i]:bounds[i + 1]``."""
     return np.searchsorted(starts, block.offsets)
