@@ -11,11 +11,11 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.fingerprints import marked, repeat_bitmap
 from shopstream.llm.staging import staged
 
 #: Bits of the repeat bitmap that tasks receive: 8 MB at any corpus size.  When it fills up,
@@ -23,29 +23,6 @@ from shopstream.llm.staging import staged
 BITMAP_BITS = 26
 #: Fingerprints are this many bits longer than the row count, so few differing texts meet.
 SPARE_BITS = 10
-#: Fingerprints that a task sends at a time.
-MESSAGE = 1 << 20
-
-
-def rice_encode(values: np.ndarray, bits: int) -> bytes:
-    """Code sorted values by their differences: quotients in unary, ``bits`` low bits plain."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    ends = np.cumsum((steps >> np.uint64(bits)).astype(np.int64) + 1)
-    unary = np.zeros(int(ends[-1]) if len(ends) else 0, bool)
-    unary[ends - 1] = True
-    low = (steps[:, None] >> np.arange(bits, dtype=np.uint64)) & np.uint64(1)
-    return np.packbits(low.astype(bool).ravel()).tobytes() + np.packbits(unary).tobytes()
-
-
-def rice_decode(coded: bytes, count: int, bits: int) -> np.ndarray:
-    """The ``count`` sorted values that :func:`rice_encode` coded."""
-    data = np.frombuffer(coded, np.uint8)
-    split = -(-count * bits // 8)
-    low = np.unpackbits(data[:split], count=count * bits).reshape(count, bits)
-    ends = np.flatnonzero(np.unpackbits(data[split:]))[:count]
-    steps = (np.diff(ends, prepend=-1).astype(np.uint64) - np.uint64(1)) << np.uint64(bits)
-    steps += low @ (np.uint64(1) << np.arange(bits, dtype=np.uint64)) if bits else np.uint64(0)
-    return np.cumsum(steps, dtype=np.uint64)
 
 
 def _normalised(text: pa.Array) -> list[bytes]:
@@ -53,6 +30,10 @@ def _normalised(text: pa.Array) -> list[bytes]:
     return [t.lower() for t in text.cast(pa.large_binary()).fill_null(b"").to_pylist()]
 
 
+def _leading(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(d[:8] for d in digests), ">u8").astype(np.uint64)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the SHA-256 digest of the normalised text of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,53 +45,12 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, digest binary")
 
 
-def repeat_bitmap(digests: DataFrame) -> np.ndarray:
-    """Exchange fingerprints; the packed bitmap marks the leading bits of all repeated ones."""
-    rows = digests.count()
-    width = min(63, max(BITMAP_BITS, rows.bit_length() + SPARE_BITS))
-    owner_bits = min(16, max(5, rows.bit_length() - 17))
-    own_bits = width - owner_bits
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        def messages(held: list[np.ndarray]) -> pd.DataFrame:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            cuts = np.searchsorted(values, np.arange(1 << owner_bits, dtype=np.uint64) << np.uint64(own_bits))
-            out = []
-            for owner, (low, high) in enumerate(zip(cuts, [*cuts[1:], len(values)])):
-                if high > low:
-                    own = values[low:high] - (np.uint64(owner) << np.uint64(own_bits))
-                    bits = max(0, int((1 << own_bits) * 0.69 / (high - low)).bit_length() - 1)
-                    out.append((owner, int(high - low), bits, rice_encode(own, bits), np.packbits(counts[low:high] > 1).tobytes()))
-            return pd.DataFrame(out, columns=["owner", "n", "bits", "coded", "repeated"])
-
-        held, n = [], 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            raw = b"".join(d[:8] for d in batch["digest"])
-            held.append(np.frombuffer(raw, ">u8").astype(np.uint64) >> np.uint64(64 - width))
-            n += len(batch)
-            if n >= MESSAGE:
-                yield messages(held)
-                held, n = [], 0
-        if held:
-            yield messages(held)
-
-    def answer(key: tuple, messages: pd.DataFrame) -> pd.DataFrame:
-        values = [rice_decode(m.coded, m.n, m.bits) for m in messages.itertuples()]
-        repeated = [v[np.unpackbits(np.frombuffer(m.repeated, np.uint8), count=m.n).astype(bool)]
-                    for v, m in zip(values, messages.itertuples())]
-        distinct, counts = np.unique(np.concatenate(values), return_counts=True)
-        marks = np.zeros(1 << (BITMAP_BITS - owner_bits), bool)
-        for found in (distinct[counts > 1], *repeated):
-            marks[(found >> np.uint64(width - BITMAP_BITS)).astype(np.int64)] = True
-        return pd.DataFrame({"owner": [int(key[0])], "bitmap": [np.packbits(marks).tobytes()]})
-
-    sent = digests.select("digest").mapInPandas(send, "owner int, n int, bits int, coded binary, repeated binary")
-    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    for owner, part in sent.groupBy("owner").applyInPandas(answer, "owner int, bitmap binary").collect():
-        bitmap[owner * len(part):(owner + 1) * len(part)] = np.frombuffer(part, np.uint8)
-    return bitmap
+def repeated_digests(digests: DataFrame) -> np.ndarray:
+    """Bitmap of the digests that occur more than once, by their leading bits."""
+    size = digests.count().bit_length()
+    width = min(63, max(BITMAP_BITS, size + SPARE_BITS))
+    return repeat_bitmap(digests.select("digest"), lambda batch: iter([_leading(batch.column("digest").to_pylist())]),
+                         width, min(16, max(5, size - 17)), BITMAP_BITS)
 
 
 def repeated_texts(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -119,15 +59,13 @@ def repeated_texts(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
     Grouping is by the bytes of the text, combined within each task first, so copies of one
     text never gather in a task.
     """
-    marked = docs.sparkSession.sparkContext.broadcast(bitmap)
+    repeated = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _normalised(batch.column("text"))
             digests = [hashlib.sha256(t).digest() for t in texts]
-            at = np.frombuffer(b"".join(d[:8] for d in digests), ">u8").astype(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-            bits = marked.value[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8)
-            chosen = np.flatnonzero(bits & 1)
+            chosen = np.flatnonzero(marked(repeated.value, _leading(digests)))
             for some in np.array_split(chosen, len(chosen) // 1000 + 1):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(some)).cast(pa.int64()), pa.array([digests[i] for i in some], pa.binary()),
@@ -146,7 +84,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     columns are not read.
     """
     digests = staged(text_digests(docs), "digests")
-    groups = repeated_texts(docs, repeat_bitmap(digests))
+    groups = repeated_texts(docs, repeated_digests(digests))
     number = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("digest"))
     joined = digests.withColumn("number", number).join(groups, "digest", "left")
     single = F.col("group_size").isNull()

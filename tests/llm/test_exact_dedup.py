@@ -6,15 +6,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from shopstream.llm import exact_dedup
+from shopstream.llm import exact_dedup, fingerprints
 from tests.llm.rows import ODD_TEXTS, documents
 
 
 def test_rice_codes_round_trip():
     draw = np.random.default_rng(2)
     for bits in (0, 3, 20):
-        values = np.sort(draw.integers(0, 1 << 22, 500).astype(np.uint64) >> np.uint64(0 if bits else 12))
-        assert np.array_equal(exact_dedup.rice_decode(exact_dedup.rice_encode(values, bits), len(values), bits), values)
+        values = np.sort(draw.integers(0, 1 << 22, 20_001).astype(np.uint64) >> np.uint64(0 if bits else 12))
+        assert np.array_equal(fingerprints.rice_decode(fingerprints.rice_encode(values, bits), len(values), bits), values)
 
 
 def test_groups_equal_brute_force(spark):
