@@ -180,6 +180,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+@F.pandas_udf(T.StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """The text that bytes spell, without the rest of characters that were cut."""
+    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+
+
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """Remove each byte in a 200-byte string that starts anywhere else too.
 

@@ -29,6 +29,8 @@ PASSAGE = 256
 #: Most labelled texts that training reads: without and with the label.
 SAMPLE = (4500, 1500)
 THRESHOLD = 0.7
+#: Least number of training steps; small samples are read more often.
+STEPS = 250
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, max(GRAMS), dtype=np.uint64) | np.uint64(1)
 
@@ -80,7 +82,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = 12, batch: int = 64,
     weights = [draw.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
                draw.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)]
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, STEPS * batch // len(bags))):
         for some in np.array_split(draw.permutation(len(bags)), -(-len(bags) // batch)):
             x = np.zeros((len(some), BUCKETS), np.float32)
             for row, i in enumerate(some):
