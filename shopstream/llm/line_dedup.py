@@ -109,12 +109,12 @@ def _without_runs(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of repeated line runs, plus ``n_lines`` and ``n_removed``.
 
-    Documents are in the order of the table, which must be a stored one: it is read twice.  All
-    rows stay; one that was a copy throughout has an empty text.  Null and empty texts stay as
+    Documents are in the order of the table.  All rows stay; one that was a copy throughout has an empty text.  Null and empty texts stay as
     they are.  Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("row"), "text")
+    numbered = staged(docs.select(F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("row")), "numbered")
+    numbered = numbered.select("doc", "row", F.col("row.text").alias("text"))
     runs = repeated_runs(line_table(numbered), min_words)
     # Of the runs that begin in a line the longest holds the others.
     runs = (runs.groupBy("doc", "line").agg(F.max("lines").alias("lines"))

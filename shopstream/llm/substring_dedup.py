@@ -191,12 +191,12 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     Returns ``row``, a structure of the columns of ``docs`` but for the text, ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes left of the text; a
-    character may be cut.  ``docs`` must be a stored table, as it is read more than once.  Null
-    counts as empty.  All rows stay, and repeated rows are copies of each other.
+    character may be cut.  Null counts as empty.  All rows stay, and repeated rows are copies of
+    each other.
     """
     others = [c for c in docs.columns if c != "text"]
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), F.struct(*others).alias("row"), "text")
-    found = staged(shared_stretches(numbered, repeated_anchors(docs)), "shared-stretches")
+    numbered = staged(docs.select(F.monotonically_increasing_id().alias("doc"), F.struct(*others).alias("row"), "text"), "numbered")
+    found = staged(shared_stretches(numbered, repeated_anchors(numbered)), "shared-stretches")
     kinds = found.groupBy("anchor", "content", "windows", "anchor_at", "bytes").count()
     whole = (found.groupBy("anchor", "content", "windows").count().where("count > 1")
              .select("anchor", "content", F.array(F.struct(F.lit(0).alias("at"), "windows")).alias("runs")))
