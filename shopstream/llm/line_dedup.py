@@ -109,8 +109,8 @@ def _without_runs(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of repeated line runs, plus ``n_lines`` and ``n_removed``.
 
-    Documents are in the order of the table.  All rows stay; one that was a copy throughout has an empty text.  Null and empty texts stay as
-    they are.  Columns named ``n_lines`` or ``n_removed`` are replaced.
+    Documents are in the order of the table.  All rows stay; one that was a copy throughout has
+    an empty text.  Null and empty texts stay as they are.  Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
     numbered = staged(docs.select(F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("row")), "numbered")

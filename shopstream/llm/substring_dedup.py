@@ -106,7 +106,7 @@ def _equal_windows(rows: pd.DataFrame, texts: np.ndarray, offsets: np.ndarray, r
     for text, at, n in zip(texts[of[opens]].tolist(), within[opens].tolist(), np.diff(opens, append=len(of)).tolist()):
         runs.setdefault(text, []).append({"at": at, "windows": n})
     found = rows.iloc[list(runs)]
-    return pd.DataFrame({"anchor": found["anchor"], "content": found["content"], "runs": list(runs.values())})
+    return pd.DataFrame({"anchor": found["anchor"], "content": found["content"], "runs": pd.Series(list(runs.values()), found.index, object)})
 
 
 def compare_stretches(rows: pd.DataFrame) -> pd.DataFrame:
