@@ -4,15 +4,35 @@ Toxic documents go, later copies of line runs are cut, one document of each grou
 copies stays, strings that documents still share are cut, and what is left is packed.
 ``run(spark, folder)`` does it all; each stage also works alone.  Null and empty texts stay to
 the end; a column named ``n_removed`` or ``n_lines`` is replaced by such a count.
+
+A stage first removes the work tables of the stage before, so write each result, as ``run``
+does, before you call the next stage.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import line_dedup, packing, shingle_join, substring_dedup, toxicity
-from shopstream.llm.staging import staged
+from shopstream.llm.staging import noting, remove_staged, staged
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_work_tables: list[str] = []
+
+
+def _stage(work: Stage) -> Stage:
+    @functools.wraps(work)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove_staged(spark, _work_tables)
+        with noting(_work_tables):
+            return work(spark, docs, sf_dir)
+
+    return stage
 
 
 def _with_text(docs: DataFrame, columns: list[str], changed: Column) -> DataFrame:
@@ -24,17 +44,20 @@ def _with_text(docs: DataFrame, columns: list[str], changed: Column) -> DataFram
     return docs.select(*columns)
 
 
+@_stage
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold, learned from the labels in ``sf_dir``."""
     model = toxicity.train(*toxicity.labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
 
 
+@_stage
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of runs of lines; those that were copies throughout go."""
     return _with_text(line_dedup.remove_repeated_lines(docs), docs.columns, F.col("n_removed") > 0)
 
 
+@_stage
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, and every document without any."""
     numbered = staged(docs.select(F.struct(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).alias("own")), "numbered")
@@ -43,6 +66,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return numbered.join(gone, F.col("own.number") == F.col("gone"), "left_anti").select("own.row.*")
 
 
+@_stage
 def without_shared_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without strings that occur twice; those that had nothing else go."""
     cut = substring_dedup.remove_repeated_strings(docs)
@@ -51,6 +75,7 @@ def without_shared_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _with_text(texts, docs.columns, F.col("n_removed") > 0)
 
 
+@_stage
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places of all token pieces of the documents in sequences of at most 4,096 tokens."""
     return packing.pack_documents(docs)

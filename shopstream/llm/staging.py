@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.session import work_dir
 
+_notes: list[list[str]] = []
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back."""
-    path = f"{work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = work_dir(df.sparkSession, purpose)
+    for noted in _notes:
+        noted.append(folder)
+    df.write.parquet(f"{folder}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+
+
+@contextmanager
+def noting(folders: list[str]) -> Iterator[None]:
+    """Add the folder of every table staged meanwhile to ``folders``."""
+    _notes.append(folders)
+    try:
+        yield
+    finally:
+        _notes.pop()
+
+
+def remove_staged(spark: SparkSession, folders: list[str]) -> None:
+    """Remove noted folders, which nothing may read any more, and empty the list."""
+    while folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

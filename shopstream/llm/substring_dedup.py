@@ -31,7 +31,7 @@ BLOCK = 16
 SEGMENT = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 #: Stretches that a task compares at a time.
-SHARE = 20_000
+SHARE = 5_000
 #: Size of the bitmap of repeated anchors that tasks receive: 16 MB.
 BITMAP_BITS = 27
 

@@ -1,6 +1,6 @@
 """Array views of text columns: byte blocks, word spans, span hashes and a span cache.
 
-Tasks read Arrow batches and work on blocks of whole texts of about a megabyte, so
+Tasks read Arrow batches and work on blocks of whole texts of about 256 KB, so
 memory follows the longest text rather than the batch.  A text is never cut.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -128,7 +128,7 @@ class SpanCache:
     the ids of all spans laid end to end and the number of ids of each.  Beyond ``limit`` spans the table starts anew, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 21):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 20):
         self.encode, self.limit = encode, limit
         self._clear()
 

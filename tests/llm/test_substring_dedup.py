@@ -18,7 +18,7 @@ def brute_force(text: bytes, counts: Counter, window: int) -> tuple[int, int, in
     return len(text), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), bytes(b for b, g in zip(text, gone) if not g)
 
 
-@pytest.mark.parametrize("share", [20_000, 40])
+@pytest.mark.parametrize("share", [5_000, 40])
 def test_equals_brute_force(spark, scratch, monkeypatch, share):
     monkeypatch.setattr(substring_dedup.common_runs, "__defaults__", (share,))
     draw = random.Random(12)
