@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import line_dedup, packing, shingle_join, substring_dedup, toxicity
-from shopstream.llm.staging import noting, remove_staged, staged
+from shopstream.llm.staging import corpus_table, noting, remove_staged, small_batches, staged
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -28,6 +28,7 @@ _work_tables: list[str] = []
 def _stage(work: Stage) -> Stage:
     @functools.wraps(work)
     def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        small_batches(spark)
         remove_staged(spark, _work_tables)
         with noting(_work_tables):
             return work(spark, docs, sf_dir)
@@ -47,7 +48,7 @@ def _with_text(docs: DataFrame, columns: list[str], changed: Column) -> DataFram
 @_stage
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold, learned from the labels in ``sf_dir``."""
-    model = toxicity.train(*toxicity.labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = toxicity.train(*toxicity.labelled_sample(docs, corpus_table(spark, sf_dir, "labels")))
     return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
 
 
@@ -92,7 +93,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, each to the table that the one before wrote."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.fingerprints import marked, repeat_bitmap
-from shopstream.llm.staging import staged
+from shopstream.llm.staging import corpus_table, staged
 
 #: Bits of the repeat bitmap that tasks receive: 8 MB at any corpus size.  When it fills up,
 #: more texts are shuffled for comparison; the result stays the same.
@@ -97,4 +97,4 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact duplicates of all documents; see :func:`exact_duplicates`."""
-    return exact_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return exact_duplicates(corpus_table(spark, sf_dir, "documents"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.llm.staging import staged
+from shopstream.llm.staging import corpus_table, staged
 from shopstream.llm.textblocks import Block, blocks, prefix_hashes, span_hashes, word_spans
 
 #: Words that a repeated run must hold; shorter ones, like a greeting, are ordinary writing.
@@ -126,4 +126,4 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without later copies of repeated runs of lines."""
-    return remove_repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    return remove_repeated_lines(corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.staging import staged
+from shopstream.llm.staging import corpus_table, staged
 from shopstream.llm.textblocks import SpanCache, blocks, stops_after_letters, text_bounds, word_spans
 
 CAPACITY = 4096
@@ -206,7 +206,7 @@ def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_file: str | Non
 
     ``tokenizer_file`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_file)
+    return pack_documents(corpus_table(spark, sf_dir, "documents"), tokenizer_file)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

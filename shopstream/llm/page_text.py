@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.staging import corpus_table
+
 #: Tags that don't end a line.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -163,4 +165,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page and its length in code points."""
-    return extract_text(spark.read.parquet(f"{sf_dir}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_text(corpus_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.staging import corpus_table
 from shopstream.llm.textblocks import Block, SpanCache, blocks, ranges, text_bounds
 
 MARK = "▁"
@@ -205,6 +206,6 @@ def encoded_documents(spark: SparkSession, sf_dir: str, model_file: str | None =
     ``model_file`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_and_decode(spark.read.parquet(f"{sf_dir}/documents.parquet"), model_file).select(
+    return encode_and_decode(corpus_table(spark, sf_dir, "documents"), model_file).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.staging import staged
+from shopstream.llm.staging import corpus_table, staged
 
 #: A region is a list of racks, a rack a dictionary from shard number to weight.
 Tree = list[list[dict[int, float]]]
@@ -77,7 +77,7 @@ def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 40) -> Dat
     The document id and the shard count decide, so repeated ids stay together.  A null text has
     no bytes; each row adds 16 bytes to the size.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = corpus_table(spark, sf_dir, "documents")
     tree, text = even_tree(shards), F.coalesce("text", F.lit(""))
     placed = docs.select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.fingerprints import marked, repeat_bitmap
-from shopstream.llm.staging import staged
+from shopstream.llm.staging import corpus_table, staged
 from shopstream.llm.textblocks import LOWER, blocks, mix, prefix_hashes, span_hashes, text_bounds, word_spans
 
 WORDS = 5
@@ -177,5 +177,5 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    docs = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     return near_duplicate_groups(docs).select("row.doc_id", "n_shingles", "component_id", "kept")

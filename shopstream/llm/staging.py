@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.session import work_dir
 
+#: Most bytes of rows that Python workers get at a time; a longer row goes alone.
+BATCH_BYTES = 4 << 20
+
 _notes: list[list[str]] = []
 
 
@@ -21,6 +24,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
 
 
+def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the corpus, with Python workers set to take texts in small batches."""
+    small_batches(spark)
+    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the memory of Python workers by the size of texts, not by their number."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 @contextmanager
 def noting(folders: list[str]) -> Iterator[None]:
     """Add the folder of every table staged meanwhile to ``folders``."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.fingerprints import marked, repeat_bitmap
-from shopstream.llm.staging import staged
+from shopstream.llm.staging import corpus_table, staged
 from shopstream.llm.suffix_array import suffix_array
 from shopstream.llm.textblocks import Block, blocks, prefix_hashes, ranges, span_hashes
 
@@ -212,5 +212,5 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
 def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur twice."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    docs = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeated_strings(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

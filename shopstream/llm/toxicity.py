@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.llm.staging import corpus_table
 from shopstream.llm.textblocks import SpanCache, blocks, mix, stops_after_letters, text_bounds, word_spans
 
 GRAMS = (3, 4, 5)
@@ -156,7 +157,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out third."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model = train(*labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    docs = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = train(*labelled_sample(docs, corpus_table(spark, sf_dir, "labels")))
     return score(docs, model).select("doc_id", held_out().alias("held_out"), "score",
                                      (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.staging import corpus_table
+
 #: Vectors of an index shard and queries of a block: what one task holds.
 SHARD, BLOCK = 8192, 2048
 #: Sizes that components are quantised to, and how many are read between two proofs.
@@ -134,5 +136,5 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches, among all vectors, of every vector whose id 50 divides."""
-    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    vectors = corpus_table(spark, sf_dir, "embeddings")
     return top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))
