@@ -12,24 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def parse_variant(text: Column | str) -> Column:
-    """JSON text to VARIANT; null for invalid JSON (or duplicate keys)."""
-    return F.try_parse_json(_col(text))
-
-
 def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
     """Adds ``alias``: the VARIANT of ``text_col`` when the whole text is one JSON
     object, else null.  Each row is parsed once.
 
     Spark's JSON parser stops after the first complete value and ignores what
     follows, so ``{"a":1}}`` would parse.  The text is therefore parsed inside
-    an array, ``[text]``: trailing garbage then breaks the array, and a second
-    element (``{..},{..}``) is detected.  The text must also start with ``{``
-    and end with ``}`` (JSON whitespace around them allowed).
+    an array with its own length behind it, ``[text,length]``: whatever follows
+    the object then breaks the array or takes the length's place.  The text must
+    also start with ``{`` (JSON white space before it allowed).
 
     The parse is produced by a one-element ``inline`` generator.  Filters on
     fields of the parsed value then stay above the generator; without it the
@@ -38,12 +29,11 @@ def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
     """
     others = [F.col(c) for c in df.columns if c != text_col]
     text = F.col(text_col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")))
     pair = F.struct(text.alias(text_col), wrapped.alias("_wrapped"))
     parsed = df.select(*others, F.inline(F.array(pair)))
-    single = (F.col("_wrapped").isNotNull()
-              & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull())
-    shaped = F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$"), F.lit(False))
+    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == F.length(text)
+    shaped = text.rlike(r"^[ \t\n\r]*\{")
     value = F.when(single & shaped, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
     return parsed.withColumn(alias, value).drop("_wrapped")
 

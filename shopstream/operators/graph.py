@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 from shopstream.session import checkpoint_root
 
-MAX_ITERATIONS = 64
-
 
 def account_device_links(*frames: DataFrame) -> DataFrame:
     """Distinct (uid, mid) links from any frames with those columns."""
@@ -44,12 +42,13 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def account_clusters(links: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def account_clusters(links: DataFrame) -> DataFrame:
     """One row per uid: ``cluster_id`` (smallest uid of its cluster), ``accounts``
     and ``devices`` of the cluster."""
     links = _checkpointed(links)
     labels = _checkpointed(links.select("uid").distinct().withColumn("label", F.col("uid")))
-    for _ in range(max_iterations):
+    changed = 1
+    while changed:
         device_label = (links.join(labels, "uid")
                         .groupBy("mid").agg(F.min("label").alias("label")))
         via_devices = (links.join(device_label, "mid")
@@ -63,10 +62,6 @@ def account_clusters(links: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
             .select("uid", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("uid", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle within {max_iterations} iterations")
 
     accounts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
     devices = (links.join(labels, "uid").select("label", "mid").distinct()

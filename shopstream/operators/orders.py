@@ -35,9 +35,9 @@ POSITION = ["log_file", "log_pos", "row_index"]
 CHANGE_ORDER = ["executed_at", "log_file", "log_pos", "row_index"]
 
 # Text formats an order image must have to be accepted.
-CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 CREATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 AMOUNT_TYPE = "decimal(16,2)"
 ORDER_STATUS_NEW = "1001"
@@ -262,7 +262,7 @@ def order_amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFra
 def user_level_changes(entries: DataFrame) -> DataFrame:
     """user_info insert and update images with a decimal integer id."""
     images = row_images(entries, USER_TABLE, (INSERT, UPDATE), ["id", "user_level"])
-    return (images.where(F.coalesce(F.col("id").rlike(r"^-?[0-9]+$"), F.lit(False)))
+    return (images.where(F.coalesce(F.col("id").rlike(r"^-?[0-9]+\z"), F.lit(False)))
             .withColumn("user_id", F.col("id").try_cast("bigint"))
             .where(F.col("user_id").isNotNull()))
 

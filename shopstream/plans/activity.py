@@ -1,8 +1,9 @@
 """App-launch queries: daily active users, new devices and accounts, retention.
 
 Each function takes a session and the folder holding the landed tables and
-returns a lazy DataFrame.  All of them start from ``parse_launches`` over the
-whole start topic: decoded, validated, repeated deliveries removed, UTC days.
+returns a lazy DataFrame over the whole start topic: decoded, validated, UTC days.
+Repeated deliveries are removed only where rows are counted; a first launch, a distinct
+count or a sketch is the same with them, and the topic's text then stays out of the shuffle.
 """
 
 from __future__ import annotations
@@ -19,9 +20,14 @@ def launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.parse_launches(read_table(spark, data_dir, LAUNCH_TOPIC))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed launches of the whole start topic, repeated deliveries included."""
+    return L.accepted_launches(read_table(spark, data_dir, LAUNCH_TOPIC))
+
+
 def daily_active_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DAU rows: first launch per account and UTC day."""
-    return L.first_launch(launches(spark, data_dir))
+    return L.first_launch(deliveries(spark, data_dir))
 
 
 def parse_launches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +47,11 @@ def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.new_devices_by_day(launches(spark, data_dir))
+    return L.new_devices_by_day(deliveries(spark, data_dir))
 
 
 def new_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.new_users_by_day(launches(spark, data_dir))
+    return L.new_users_by_day(deliveries(spark, data_dir))
 
 
 def launch_count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,7 @@ def cumulative_dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_users_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.active_users_by_hour(launches(spark, data_dir))
+    return L.active_users_by_hour(deliveries(spark, data_dir))
 
 
 def dau_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ def dau_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.next_day_retention(launches(spark, data_dir))
+    return L.next_day_retention(deliveries(spark, data_dir))
 
 
 def approx_dau_by_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -74,7 +80,7 @@ def approx_dau_by_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
     The sketch merges map-side, so each task ships a few kilobytes instead of
     its distinct accounts; 1% deviation keeps every day well inside 5%.
     """
-    return (launches(spark, data_dir).groupBy("log_date")
+    return (deliveries(spark, data_dir).groupBy("log_date")
             .agg(F.approx_count_distinct("uid", rsd).cast("bigint").alias("dau_estimate")))
 
 

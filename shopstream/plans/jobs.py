@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopstream.operators import actions as A
 from shopstream.operators import launches as L
 from shopstream.operators import orders as O
 from shopstream.operators import sales as S
 from shopstream.plans import search
-from shopstream.plans.activity import launches
+from shopstream.plans.activity import deliveries
 from shopstream.plans.engagement import actions
 from shopstream.session import work_dir
 from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table, table_path
@@ -77,8 +78,7 @@ def order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly order totals kept current by the order job."""
     wd = run_order_job(spark, data_dir)
-    return (spark.read.schema(OJ.HOURLY_SCHEMA).parquet(f"{wd}/hourly")
-            .select("create_date", "create_hour", "orders", "amount"))
+    return OJ.read_hourly(spark, f"{wd}/hourly").select("create_date", "create_hour", "orders", "amount")
 
 
 def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,7 @@ def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wd = work_dir(spark, "coupon_alert_job")
     stream = read_topic(spark, table_path(data_dir, ACTION_TOPIC))
     _finish(AJ.coupon_alert_job(spark, stream, f"{wd}/alerts", f"{wd}/checkpoint",
-                                f"{wd}/quarantine", f"{wd}/actions", trigger=AVAILABLE_NOW,
-                                preview_rows=0))
+                                f"{wd}/quarantine", f"{wd}/actions", trigger=AVAILABLE_NOW))
     return AJ.read_alerts(spark, f"{wd}/alerts")
 
 
@@ -104,20 +103,21 @@ def sale_detail_export(spark: SparkSession, data_dir: str, day: str = search.DAY
     """Export one warehouse day to the searchable sale-detail table and read it back."""
     wd = work_dir(spark, "sale_detail_export")
     out = f"{wd}/sale_detail"
-    export_sale_detail(spark, read_table(spark, data_dir, search.SALES),
-                       read_table(spark, data_dir, search.DICTIONARY), day, out)
-    return spark.read.parquet(out).where(F.col("dt") == day).select(*S.SALE_DETAIL_COLUMNS, "tokens")
+    schema = export_sale_detail(spark, read_table(spark, data_dir, search.SALES),
+                                read_table(spark, data_dir, search.DICTIONARY), day, out)
+    return spark.read.schema(schema).parquet(out).where(F.col("dt") == day).select(*S.SALE_DETAIL_COLUMNS, "tokens")
 
 
 def export_sale_detail(spark: SparkSession, sales: DataFrame, dict_words: DataFrame, day: str,
-                       out: str) -> None:
+                       out: str) -> StructType:
     """Write the day's typed, tokenized sale detail under ``dt=<day>``, replacing only
-    that day; re-running leaves the same rows."""
+    that day; re-running leaves the same rows.  Returns the schema to read the table with."""
     from shopstream.functions.text import dictionary_words, token_pattern
     from shopstream.sources.sinks import write_partitions
 
     rows = S.sale_detail_rows(sales, token_pattern(dictionary_words(dict_words)), day)
     write_partitions(rows, out, "dt")
+    return rows.schema
 
 
 def dau_backfill(spark: SparkSession, data_dir: str, first_day: str = BACKFILL_FIRST_DAY,
@@ -125,7 +125,7 @@ def dau_backfill(spark: SparkSession, data_dir: str, first_day: str = BACKFILL_F
     """Rebuild chosen days of a DAU table in batch and read those days back."""
     wd = work_dir(spark, "dau_backfill")
     table = f"{wd}/dau"
-    DJ.backfill_dau(spark, launches(spark, data_dir), table, first_day, last_day)
+    DJ.backfill_dau(spark, deliveries(spark, data_dir), table, first_day, last_day)
     return (DJ.read_dau(spark, table)
             .where(F.col("log_date").between(first_day, last_day)).select(*L.LAUNCH_COLUMNS))
 
@@ -166,8 +166,9 @@ def build_sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopstream.sources.sinks import write_partitions
 
     wd = work_dir(spark, "build_sale_detail")
-    write_partitions(search.build_sale_detail(spark, data_dir), f"{wd}/sale_detail", "dt")
-    return spark.read.parquet(f"{wd}/sale_detail").select(*search.W.SALE_DETAIL_BUILD_COLUMNS)
+    rows = search.build_sale_detail(spark, data_dir)
+    write_partitions(rows, f"{wd}/sale_detail", "dt")
+    return spark.read.schema(rows.schema).parquet(f"{wd}/sale_detail").select(*search.W.SALE_DETAIL_BUILD_COLUMNS)
 
 
 def user_level_merge(spark: SparkSession, data_dir: str) -> DataFrame:

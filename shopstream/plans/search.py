@@ -141,7 +141,7 @@ def sales_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
             .when((age >= 30) & (age <= 100), "30_100").otherwise("other"))
     return (rows.groupBy("dt", "user_gender", band.alias("band"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("sku_num").cast("bigint").alias("quantity"),
-                 F.sum("order_amount").cast("double").alias("amount")))
+                 F.sum(F.col("order_amount").cast("decimal(16,2)")).cast("double").alias("amount")))
 
 
 def item_engagement_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,16 +55,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_day(df: DataFrame, day_col: str, day: str) -> DataFrame:
-    """Rows of one day; on a table partitioned by ``day_col`` this prunes partitions."""
-    return df.where(F.col(day_col) == F.lit(day))
-
-
-def scan_days(df: DataFrame, day_col: str, first_day: str, last_day: str) -> DataFrame:
-    """Rows of an inclusive range of ``yyyy-MM-dd`` days."""
-    return df.where(F.col(day_col).between(F.lit(first_day), F.lit(last_day)))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the cluster's cores when its scan has fewer splits than cores.
 

@@ -110,11 +110,9 @@ def read_store(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
     hi = F.floor((F.col("minute") * F.lit(MINUTE_MS) + F.lit(MINUTE_MS)) / F.lit(HOUR_MS))
     hours = keys.select(F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint")))
                         .alias("hour_key")).distinct()
-    hour_list = [r[0] for r in hours.limit(sinks.MAX_LITERAL_PARTITIONS + 1).collect()]
+    hour_list = [r[0] for r in hours.collect()]
     days = sorted({h * HOUR_MS // DAY_MS for h in hour_list})
     table = sinks.read_if_exists(spark, store, STORE_SCHEMA)
-    if len(hour_list) > sinks.MAX_LITERAL_PARTITIONS:
-        return table.join(hours, "hour_key", "left_semi")
     return table.where(F.col("day_key").isin(days) & F.col("hour_key").isin(hour_list))
 
 

@@ -45,7 +45,7 @@ MAX_FILES_PER_DAY = 64
 def read_dau(spark: SparkSession, table: str) -> DataFrame:
     """The DAU rows of the table: one row per (log_date, uid).  A filter on
     log_date prunes partitions, since the merge is per day."""
-    rows = sinks.read_if_exists(spark, table, DAU_SCHEMA)
+    rows = sinks.read_if_exists(spark, table, DAU_SCHEMA).where(F.col("uid").isNotNull())
     return L.first_launch(rows).select(*[f.name for f in DAU_SCHEMA.fields])
 
 
@@ -62,7 +62,9 @@ def merge_dau(spark: SparkSession, first_launches: DataFrame, table: str, stage:
         before = current.join(rows.select(*KEY), KEY, "left_semi")
         after = L.first_launch(before.unionByName(rows)).select(*cols)
         old_keys = before.select(*KEY).withColumn("_had", F.lit(True))
-        changed = (after.join(before, cols, "left_anti")
+        old_rows = before.select(F.struct(*cols).alias("_old"))
+        changed = (after.withColumn("_new", F.struct(*cols))
+                   .join(old_rows, F.col("_new").eqNullSafe(F.col("_old")), "left_anti").drop("_new")
                    .join(old_keys, KEY, "left")
                    .withColumn("change", F.when(F.col("_had"), F.lit("replaced")).otherwise(F.lit("new")))
                    .drop("_had"))
@@ -104,9 +106,15 @@ def dau_job(spark: SparkSession, launch_stream: DataFrame, table: str, checkpoin
 def backfill_dau(spark: SparkSession, launches: DataFrame, table: str, first_day: str,
                  last_day: str) -> None:
     """Rebuild the DAU rows of ``first_day``..``last_day`` from all launches, replacing
-    only those days' partitions; other days keep their rows."""
+    only those days' partitions; other days keep their rows.
+
+    Spark overwrites only partitions that get rows, so each day also gets one without an
+    account, which ``read_dau`` leaves out.  A day without launches thus loses its old rows.
+    """
     apply_job_settings(spark)
     rows = (L.first_launch(launches)
             .where(F.col("log_date").between(first_day, last_day))
             .select(*[f.name for f in DAU_SCHEMA.fields]))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("day"))
+    rows = rows.unionByName(days.select(F.col("day").cast("string").alias("log_date")), allowMissingColumns=True)
     sinks.write_partitions(rows, table, "log_date", sort_by=["uid"])

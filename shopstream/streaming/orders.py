@@ -108,11 +108,18 @@ def upsert_orders(spark: SparkSession, changed: DataFrame, table: str, stage: st
                              f"{stage}/batch={batch_id}")
     if hourly is not None and days:
         fresh = read_orders(spark, table).where(F.col("create_date").isin(days))
-        totals = O.order_amount_by_hour(fresh).select(*[f.name for f in HOURLY_SCHEMA.fields])
+        # A row without orders replaces the totals of a day that has lost its last order.
+        emptied = spark.createDataFrame([(None, 0, None, day) for day in days], HOURLY_SCHEMA)
+        totals = O.order_amount_by_hour(fresh).select(*HOURLY_SCHEMA.fieldNames()).unionByName(emptied)
         sinks.staged_replace(spark, lambda: totals, hourly, "create_date",
                              f"{stage}/hourly-batch={batch_id}", HOURLY_SCHEMA)
 
 
+def read_hourly(spark: SparkSession, hourly: str) -> DataFrame:
+    """The hourly totals: one row per hour with orders."""
+    return sinks.read_if_exists(spark, hourly, HOURLY_SCHEMA).where("orders > 0")
+
+
 def order_job(spark: SparkSession, changelog_stream: DataFrame, table: str, checkpoint: str,
               rejects: str, hourly: str | None = None, trigger: dict | None = None,
               max_files: int = MAX_FILES_PER_DAY) -> list[StreamingQuery]:
