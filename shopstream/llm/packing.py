@@ -8,7 +8,6 @@ among fewer, equally large shares, until one share of leftovers is left.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.staging import corpus_table, staged
-from shopstream.llm.textblocks import SpanCache, blocks, stops_after_letters, text_bounds, word_spans
+from shopstream.llm.textblocks import SpanCache, blocks, in_use, stops_after_letters, text_bounds, word_spans
 
 CAPACITY = 4096
 #: Pieces that one task packs at a time.
@@ -66,12 +65,6 @@ class WordEncoder:
         return flat, lengths
 
 
-@functools.lru_cache(maxsize=1)
-def _word_cache(definition: str) -> SpanCache:
-    """One cache for each Python worker, which serves many tasks."""
-    return SpanCache(WordEncoder(definition))
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 1) -> DataFrame:
     """The pieces of every document: its ids and ``end_id``, cut only beyond ``capacity``.
 
@@ -82,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_cache(definition.value)
+        words = in_use(("words", definition.value), lambda: SpanCache(WordEncoder(definition.value)))
         for batch in batches:
             for block in blocks(batch.column("text")):
                 # The tokenizer parts letters from a stop after them in any case.

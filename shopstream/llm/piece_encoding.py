@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.staging import corpus_table
-from shopstream.llm.textblocks import Block, SpanCache, blocks, ranges, text_bounds
+from shopstream.llm.textblocks import Block, SpanCache, blocks, in_use, ranges, text_bounds
 
 MARK = "▁"
 
@@ -149,9 +149,7 @@ class PieceModel:
         return data[kept], ends - np.searchsorted(added, ends)
 
 
-@functools.lru_cache(maxsize=1)
 def _model(content: bytes) -> tuple[PieceModel, SpanCache]:
-    """One model and cache for each Python worker, which serves many tasks."""
     model = PieceModel(content)
     return model, SpanCache(model.encode_spans)
 
@@ -178,7 +176,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, cache = _model(content.value)
+        model, cache = in_use(("pieces", content.value), lambda: _model(content.value))
         for batch in batches:
             texts = batch.column("text").fill_null("")
             texts = pc.replace_substring(texts, MARK, " ")

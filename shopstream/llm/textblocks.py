@@ -7,6 +7,7 @@ memory follows the longest text rather than the batch.  A text is never cut.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+_in_use: list[tuple[tuple, Any]] = []
+
+
+def in_use(key: tuple, build: Callable[[], Any]) -> Any:
+    """What ``build`` makes, kept until another key is asked for.
+
+    A Python worker serves many tasks of one operator, and then those of the next one; it
+    should not hold the caches of both.
+    """
+    if not _in_use or _in_use[0][0] != key:
+        _in_use.clear()
+        pa.default_memory_pool().release_unused()
+        _in_use.append((key, build()))
+    return _in_use[0][1]
+
+
 class SpanCache:
     """What an encoder returned for each distinct span, kept by the span's hash.
 
@@ -128,7 +145,7 @@ class SpanCache:
     the ids of all spans laid end to end and the number of ids of each.  Beyond ``limit`` spans the table starts anew, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 19):
         self.encode, self.limit = encode, limit
         self._clear()
 

@@ -8,7 +8,6 @@ shares most of its n-grams with the right one, so it scores alike.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.staging import corpus_table
-from shopstream.llm.textblocks import SpanCache, blocks, mix, stops_after_letters, text_bounds, word_spans
+from shopstream.llm.textblocks import SpanCache, blocks, in_use, mix, stops_after_letters, text_bounds, word_spans
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 13
@@ -78,7 +77,8 @@ def train(texts: list[str], toxic: list[int], epochs: int = 12, batch: int = 64,
         for low, high in zip(bounds, bounds[1:]):
             counts = np.bincount(cache.gather(entries[low:high]), minlength=BUCKETS) if high > low else np.zeros(BUCKETS)
             used = np.flatnonzero(counts)
-            bags.append((used, (counts[used] / max(1, counts.sum()) * GAIN).astype(np.float32)))
+            bags.append((used.astype(np.uint16), (counts[used] / max(1, counts.sum()) * GAIN).astype(np.float16)))
+    del cache
     draw = np.random.default_rng(11)
     weights = [draw.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
                draw.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)]
@@ -118,7 +118,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: tuple[int, int] =
     return [t or "" for t in rows.text], rows.toxic.tolist()
 
 
-@functools.lru_cache(maxsize=1)
 def _cache(shares: bytes) -> SpanCache:
     """For each distinct word the sum of its n-grams' shares, as float bits, and their number."""
     share = np.frombuffer(shares, np.float32)
@@ -140,7 +139,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     shares, bias = docs.sparkSession.sparkContext.broadcast(model[0].tobytes()), model[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _cache(shares.value)
+        words = in_use(("toxicity", shares.value), lambda: _cache(shares.value))
         for batch in batches:
             for block in blocks(batch.column("text")):
                 starts, ends = word_spans(block, stops_after_letters(block))
