@@ -93,7 +93,7 @@ def test_order_job_equals_batch_across_batches_and_restart(spark, sf001, scratch
     entries = spark.read.parquet(f"{sf001}/binlog_entries.parquet")
     got = OJ.read_orders(spark, table)
     _same(got, O.order_rows(entries))
-    hourly = spark.read.schema(OJ.HOURLY_SCHEMA).parquet(f"{scratch}/hourly").select(
+    hourly = OJ.read_hourly(spark, f"{scratch}/hourly").select(
         "create_date", "create_hour", "orders", "amount")
     _same(hourly, O.order_amount_by_hour(O.order_rows(entries)))
     _same(OJ.read_rejects(spark, f"{scratch}/rejects"), O.order_rejects(O.order_inserts(entries)))
