@@ -3,7 +3,7 @@
 Toxic documents go, later copies of line runs are cut, one document of each group of near
 copies stays, strings that documents still share are cut, and what is left is packed.
 ``run(spark, folder)`` does it all; each stage also works alone.  Null and empty texts stay to
-the end; a column named ``n_removed`` or ``n_lines`` is replaced by such a count.
+the end, null as empty text; a column named ``n_removed`` or ``n_lines`` is replaced by such a count.
 
 A stage first removes the work tables of the stage before, so write each result, as ``run``
 does, before you call the next stage.
@@ -72,7 +72,8 @@ def without_shared_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without strings that occur twice; those that had nothing else go."""
     cut = substring_dedup.remove_repeated_strings(docs)
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_removed")]
-    texts = cut.select(*others, "n_removed", substring_dedup.whole_characters("kept").alias("text"))
+    texts = cut.select(*others, "n_removed", F.when(F.col("n_removed") > 0, substring_dedup.whole_characters(F.col("kept")))
+                       .otherwise(F.col("kept").cast("string")).alias("text"))
     return _with_text(texts, docs.columns, F.col("n_removed") > 0)
 
 

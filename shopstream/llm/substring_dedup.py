@@ -15,14 +15,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.fingerprints import marked, repeat_bitmap
 from shopstream.llm.staging import corpus_table, staged
 from shopstream.llm.suffix_array import suffix_array
-from shopstream.llm.textblocks import Block, blocks, prefix_hashes, ranges, span_hashes
+from shopstream.llm.textblocks import Block, blocks, give_back_memory, prefix_hashes, ranges, span_hashes
 
 WINDOW = 200
 ANCHOR = 16
@@ -111,6 +111,7 @@ def _equal_windows(rows: pd.DataFrame, texts: np.ndarray, offsets: np.ndarray, r
 
 def compare_stretches(rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows that the stretches of one share have in common."""
+    give_back_memory()  # of the share before
     lengths = rows["bytes"].map(len).to_numpy()
     offsets = np.cumsum(lengths) - lengths
     running = prefix_hashes(np.frombuffer(b"".join(rows["bytes"]), np.uint8))
@@ -180,10 +181,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-@F.pandas_udf(T.StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """The text that bytes spell, without the rest of characters that were cut."""
-    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+def whole_characters(kept: Column) -> Column:
+    """The text that bytes spell, without the rest of characters that were cut.
+
+    Replacement characters (U+FFFD) go as well.
+    """
+    return F.regexp_replace(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:

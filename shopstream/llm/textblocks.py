@@ -6,6 +6,7 @@ memory follows the longest text rather than the batch.  A text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -59,6 +60,17 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         end = min(max(end, at + 1), len(texts))
         yield Block(at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
         at = end
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system; a Python worker lives on between tasks.
+
+    C libraries other than glibc do so by themselves.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -133,7 +145,6 @@ def in_use(key: tuple, build: Callable[[], Any]) -> Any:
     """
     if not _in_use or _in_use[0][0] != key:
         _in_use.clear()
-        pa.default_memory_pool().release_unused()
         _in_use.append((key, build()))
     return _in_use[0][1]
 
