@@ -77,7 +77,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = 12, batch: int = 64,
         for low, high in zip(bounds, bounds[1:]):
             counts = np.bincount(cache.gather(entries[low:high]), minlength=BUCKETS) if high > low else np.zeros(BUCKETS)
             used = np.flatnonzero(counts)
-            bags.append((used.astype(np.uint16), (counts[used] / max(1, counts.sum()) * GAIN).astype(np.float16)))
+            bags.append((used.astype(np.uint16), (counts[used] / max(1, counts.sum()) * GAIN).astype(np.float32)))
     del cache
     draw = np.random.default_rng(11)
     weights = [draw.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
