@@ -4,11 +4,15 @@ The parser's events turn a page into lines: the text between two block-level tag
 number of tags met on the way.  The ratio of letters to tags is smoothed over neighbouring
 lines with a Gaussian, and a threshold between the two clusters of ratios selects dense lines.
 The element that holds most of their text is the content region; all its lines are kept,
-short ones too, but for elements that markup names as something else than the article.
+short ones too.
+
+Elements that markup names as something else than the article, and forms, are left out, unless
+they hold most of the dense text: such a name can also stand on a wrapper around the article.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -26,9 +30,9 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article.
-OUTSIDE = frozenset("nav footer aside form script style noscript template iframe object svg canvas select button dialog menu "
+OUTSIDE = frozenset("nav footer aside script style noscript template iframe object svg canvas select button dialog menu "
                     "head title textarea".split())
-#: Words in a class, id or role that mark such elements.
+#: Words in a class, id or role that mark elements which are rarely part of one.
 OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
@@ -41,30 +45,44 @@ ROOTS = frozenset(["html", "body", "main", "article"])
 SHARE = 0.8
 
 
+Line = tuple[str, int, tuple[int, ...]]
+
+
 class PageLines(HTMLParser):
-    """Collects ``lines``: text, tags and the chain of open elements, outermost first."""
+    """Collects the text between block-level tags, with the marked elements that each piece is in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, number, whether text in it is left out
+        self.found: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []  # pieces, tags, chain
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # name, number, whether never read, marked elements
         self.chain: tuple[int, ...] = ()
-        self.articles: set[int] = set()
-        self.text: list[str] = []
+        self.articles: dict[int, tuple[int, ...]] = {}  # the marked elements around each
+        self.marked: dict[int, tuple[tuple[int, ...], set[int]]] = {}  # the marked elements and the articles around each
+        self.text: list[tuple[str, tuple[int, ...]]] = []
         self.tags = self.elements = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, max(1, self.tags), self.chain))
+        if any(text.strip() for text, _ in self.text):
+            self.found.append((self.text, self.tags, self.chain))
             self.tags = 0
-        self.text.clear()
+        self.text = []
+
+    def lines(self, left_out: set[int]) -> list[Line]:
+        """Text, tags and the chain of open elements, outermost first, without the elements ``left_out``."""
+        lines, tags = [], 0
+        for pieces, own, chain in self.found:
+            tags += own
+            text = " ".join("".join(text for text, marks in pieces if left_out.isdisjoint(marks)).split())
+            if text:
+                lines.append((text, max(1, tags), chain))
+                tags = 0
+        return lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in INLINE:
             if tag == "br":
-                self.text.append(" ")
+                self.handle_data(" ")
             if tag in VOID or not attrs:
                 return
         else:
@@ -73,20 +91,26 @@ class PageLines(HTMLParser):
                 return
             if tag == "p" and self.open and self.open[-1][0] == "p":
                 self.open.pop()
-        outside = bool(self.open) and self.open[-1][2] or tag in OUTSIDE
-        outside = outside or tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open)
+        _, _, outside, marks = self.open[-1] if self.open else ("", 0, False, ())
+        outside = outside or tag in OUTSIDE
+        outside = outside or tag == "header" and not any(name in ("article", "main") for name, *_ in self.open)
+        named = tag == "form"
         if not outside and tag not in ROOTS:
-            outside = any(k in ("class", "id", "role") and v and OUTSIDE_NAMES.search(v) or k == "hidden" for k, v in attrs)
-        if tag in INLINE and not outside:
+            outside = any(k == "hidden" for k, _ in attrs)
+            named = named or any(k in ("class", "id", "role") and v and OUTSIDE_NAMES.search(v) for k, v in attrs)
+        if tag in INLINE and not outside and not named and not (self.open and self.open[-1][0] in INLINE):
             return
         self.elements += 1
-        self.open.append((tag, self.elements, outside))
+        if named and not outside:
+            self.marked[self.elements] = marks, {n for name, n, *_ in self.open if name in ("article", "main")}
+            marks = (*marks, self.elements)
+        self.open.append((tag, self.elements, outside, marks))
         if tag in ("article", "main"):
-            self.articles.add(self.elements)
+            self.articles[self.elements] = marks
         self.note_chain()
 
     def note_chain(self) -> None:
-        self.chain = tuple(n for name, n, _ in self.open if name not in SMALL)
+        self.chain = tuple(n for name, n, *_ in self.open if name not in SMALL)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -101,8 +125,10 @@ class PageLines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        if not self.open:
+            self.text.append((data, ()))
+        elif not self.open[-1][2]:
+            self.text.append((data, self.open[-1][3]))
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -127,23 +153,64 @@ def dense(ratios: np.ndarray) -> np.ndarray:
     return values >= threshold
 
 
+def dense_lines(lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each line and whether it is dense."""
+    sizes = np.array([len(text) for text, _, _ in lines])
+    return sizes, dense(smoothed(sizes / np.array([tags for _, tags, _ in lines])))
+
+
+def furniture(page: PageLines) -> set[int]:
+    """Marked elements that don't hold the article.
+
+    The one with the least dense text goes first, until each one left holds most of what is left.
+    An element without an article or main element goes too if one with dense text stands beside it.
+    """
+    if not page.marked:
+        return set()
+    sizes, chosen = dense_lines(page.lines(set()))
+    held, articles, total = dict.fromkeys(page.marked, 0), set(), int(sizes[chosen].sum())
+    for i in np.flatnonzero(chosen):
+        pieces, _, chain = page.found[i]
+        articles.update(page.articles.keys() & set(chain))
+        for n in min((marks for text, marks in pieces if text.strip()), key=len):
+            held[n] += int(sizes[i])
+    with_article = {n for marks in page.articles.values() for n in marks}
+    gone: set[int] = set()
+    queue = [(size, -n) for n, size in held.items()]  # of equal ones the innermost first
+    heapq.heapify(queue)
+    while queue:
+        size, n = heapq.heappop(queue)
+        n = -n
+        if n in gone or size != held[n]:
+            continue
+        around, inside_of = page.marked[n]
+        beside = n not in with_article and any(set(page.articles[a]) <= set(around) for a in articles - inside_of)
+        if size and size >= SHARE * total and not beside:
+            continue
+        gone.add(n)
+        total -= size
+        for outer in around:
+            held[outer] -= size
+            heapq.heappush(queue, (held[outer], -outer))
+    return gone
+
+
 def main_text(html: str) -> str:
     """The article's lines in page order, parted by an empty line; empty if there are none."""
     parser = PageLines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.found and parser.lines(furniture(parser))
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines])
-    chosen = dense(smoothed(sizes / np.array([tags for _, tags, _ in lines])))
+    sizes, chosen = dense_lines(lines)
     held: Counter[int] = Counter()
     for i in np.flatnonzero(chosen):
         held.update(dict.fromkeys(lines[i][2], int(sizes[i])))
     # Numbers grow with depth along a chain, so the largest is the innermost.
     enough = [n for n, size in held.items() if size >= SHARE * sizes[chosen].sum()]
-    region = max(parser.articles.intersection(enough) or enough, default=None)
+    region = max(parser.articles.keys() & set(enough) or enough, default=None)
     return "\n\n".join(text for text, _, chain in lines if region is None or region in chain)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shopstream.llm import page_text
 
 LONG = "Shoppers came early and stayed late, and the queue at the door grew by the hour. " * 4
@@ -15,6 +17,24 @@ def test_article_without_page_furniture():
     assert page_text.main_text(html) == "\n\n".join(["Title & more", LONG + "second é", "Short.", "a b"])
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="site has-sidebar"', 'div id="no-sidebar"',
+                                     'div class="post comments-open"', 'form action="/"', 'td class="no-sidebar"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrapper_with_a_misleading_name_keeps_its_article(wrapper, inner):
+    comments = "".join(f'<div class="comment"><p>{LONG}</p></div>' for _ in range(9))
+    html = f"""<body><div class="site has-sidebar"><{wrapper}><{inner}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>Short.</p></{inner}>
+    </{wrapper.split()[0]}><div class="sidebar"><p>{LONG}</p></div><div id="comments">{comments}</div></div></body>"""
+    assert page_text.main_text(html) == "\n\n".join(["Title", LONG.strip(), LONG.strip(), "Short."])
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    article = f"<h1>Title</h1><p>{LONG}</p>"
+    many = "".join(f'<li class="comment"><p>{LONG}</p></li>' for _ in range(20))
+    for html in (f'<article>{article}</article><div id="comments"><p>{LONG * 20}</p></div>',
+                 f'<div class="text">{article}</div><div id="comments"><ol>{many}</ol></div>'):
+        assert page_text.main_text(f"<body>{html}</body>") == f"Title\n\n{LONG.strip()}"
+
+
 def test_odd_pages():
     assert page_text.main_text("") == ""
     assert page_text.main_text("<nav>menu</nav>") == ""
