@@ -5,6 +5,9 @@ and the child's number, at the rate of its weight, and the earliest draw wins.
 chosen in proportion to its weight, and a changed weight moves rows only into or out of its
 own subtree.  A shard added in a region of its own leaves all other weights as they were, so
 rows move only into that shard.
+
+The trees for all shard counts grow from one base in this way.  For fewer shards than the base
+has, the rows of the last shard are dealt evenly to those before it, shard by shard.
 """
 
 from __future__ import annotations
@@ -14,6 +17,9 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.staging import corpus_table, staged
 
+#: Shards of the tree that all larger ones grow from; another number moves rows between shards.
+BASE = 40
+
 #: A region is a list of racks, a rack a dictionary from shard number to weight.
 Tree = list[list[dict[int, float]]]
 
@@ -56,6 +62,19 @@ def shard_of(key: Column, tree: Tree) -> Column:
     return earliest(F.element_at(F.array(*map(nodes, levels[2])), rack + 1), 2)
 
 
+def shard_among(key: Column, shards: int) -> Column:
+    """The shard of each key among ``shards`` equal ones; with one more, rows move only into that one."""
+    tree = even_tree(BASE)
+    for shard in range(BASE, shards):
+        tree = grown(tree, shard)
+
+    def without(shard: Column, last: Column) -> Column:
+        return F.when(shard == last, F.pmod(F.xxhash64(key, F.lit(3), last), last).cast("int")).otherwise(shard)
+
+    chosen = shard_of(key, tree)
+    return chosen if shards >= BASE else F.aggregate(F.sequence(F.lit(BASE - 1), F.lit(shards), F.lit(-1)), chosen, without)
+
+
 def with_slots(placed: DataFrame) -> DataFrame:
     """Number the rows of each shard from 0 without gaps, as column ``slot``.
 
@@ -78,9 +97,9 @@ def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 40) -> Dat
     no bytes; each row adds 16 bytes to the size.
     """
     docs = corpus_table(spark, sf_dir, "documents")
-    tree, text = even_tree(shards), F.coalesce("text", F.lit(""))
+    text = F.coalesce("text", F.lit(""))
     placed = docs.select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), shard_of(F.col("doc_id"), tree).alias("shard"),
-        shard_of(F.col("doc_id"), grown(tree, shards)).alias("grown_shard"))
+        F.lit("key").alias("law"), shard_among(F.col("doc_id"), shards).alias("shard"),
+        shard_among(F.col("doc_id"), shards + 1).alias("grown_shard"))
     return with_slots(placed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -18,6 +18,16 @@ def test_growth_moves_rows_only_into_the_new_shard(spark):
     assert rows.a.value_counts().between(820, 1180).all() and rows.a.nunique() == 40
 
 
+def test_one_shard_more_by_the_parameter_moves_rows_only_into_it(spark, scratch):
+    documents(spark, ["text"] * 4000).write.parquet(f"{scratch}/documents.parquet")
+    for shards in (1, 7, 39, 40, 41):
+        before, after = (sharding.sharded_documents(spark, scratch, n).toPandas().set_index("doc_id").sort_index() for n in (shards, shards + 1))
+        assert (before.grown_shard == after.shard).all()
+        assert (after.shard[before["shard"] != after["shard"]] == shards).all()
+        assert after.shard.value_counts().between(0.5 * 4000 / (shards + 1), 1.5 * 4000 / (shards + 1)).all()
+        assert after.shard.nunique() == shards + 1
+
+
 def test_changed_weight_moves_rows_only_out_of_its_subtree(spark):
     before, after = [[{0: 1, 1: 1}, {2: 1}], [{3: 2}]], [[{0: 1, 1: 1}, {2: 1}], [{3: 1}]]
     rows = spark.range(20_000).select(sharding.shard_of(F.col("id"), before).alias("a"),
