@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.staging import corpus_table, staged
-from shopstream.llm.textblocks import Block, blocks, prefix_hashes, span_hashes, word_spans
+from shopstream.llm.textblocks import Block, blocks, text_hashes, word_spans
 
 #: Words that a repeated run must hold; shorter ones, like a greeting, are ordinary writing.
 MIN_WORDS = 20
@@ -68,7 +68,7 @@ def line_table(numbered: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 ahead, behind = _windows(np.searchsorted(words, starts), np.searchsorted(words, ends), text, min_words)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc[block.first + text]), pa.array((np.arange(len(text)) - first[text]).astype(np.int32)),
-                     pa.array(span_hashes(prefix_hashes(block.data), starts, ends).view(np.int64)),
+                     pa.array(text_hashes(block.data, starts, ends).view(np.int64)),
                      pa.array(ahead), pa.array(behind)],
                     names=["doc", "line", "place", "ahead", "behind"])
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from shopstream.llm.fingerprints import marked, repeat_bitmap
 from shopstream.llm.staging import corpus_table, staged
-from shopstream.llm.textblocks import LOWER, blocks, mix, prefix_hashes, span_hashes, text_bounds, word_spans
+from shopstream.llm.textblocks import LOWER, blocks, mix, text_bounds, text_hashes, word_spans
 
 WORDS = 5
 #: Global token orders in which two sets must share a token of their prefixes.
@@ -42,7 +42,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     for block in blocks(texts):
         lower = LOWER[block.data]
         starts, ends = word_spans(block)
-        words = span_hashes(prefix_hashes(lower), starts, ends)
+        words = text_hashes(lower, starts, ends)
         shingles, bounds = _runs_of_words(words, WORDS), text_bounds(block, starts).tolist()
         for low, high in zip(bounds, bounds[1:]):
             n = high - low

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
 
 
+def bucketed(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in buckets of ``key``, so that joins on it leave the rows where they are."""
+    spark = df.sparkSession
+    folder = work_dir(spark, purpose)
+    for noted in _notes:
+        noted.append(folder)
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"staged_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{folder}/table")
+    return spark.table(name)
+
+
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table of the corpus, with Python workers set to take texts in small batches."""
     small_batches(spark)

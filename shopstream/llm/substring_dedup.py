@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.fingerprints import marked, repeat_bitmap
-from shopstream.llm.staging import corpus_table, staged
+from shopstream.llm.staging import bucketed, corpus_table, staged
 from shopstream.llm.suffix_array import suffix_array
-from shopstream.llm.textblocks import Block, blocks, give_back_memory, prefix_hashes, ranges, span_hashes
+from shopstream.llm.textblocks import Block, blocks, give_back_memory, prefix_hashes, ranges, span_hashes, text_hashes
 
 WINDOW = 200
 ANCHOR = 16
@@ -35,7 +35,7 @@ SHARE = 5_000
 #: Size of the bitmap of repeated anchors that tasks receive: 16 MB.
 BITMAP_BITS = 27
 
-STRETCHES = "anchor long, content long, windows int, anchor_at int, bytes binary, doc long, at long"
+STRETCHES = "anchor long, content long, windows int, anchor_at int, doc long, at long"
 RUNS = "anchor long, content long, runs array<struct<at:int,windows:int>>"
 
 
@@ -70,37 +70,41 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def shared_stretches(numbered: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """The stretches whose anchor the bitmap marks, with their bytes and place."""
+    """Places of the stretches whose anchor the bitmap marks, with a hash of their bytes."""
     repeated = numbered.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc = batch.column("doc").to_numpy()
             for block in blocks(batch.column("text")):
-                running, raw = prefix_hashes(block.data), block.data.tobytes()
+                running = prefix_hashes(block.data)
                 for first, windows, anchors, at in stretches(block, running):
                     chosen = marked(repeated.value, anchors)
                     first, windows, anchors, at = first[chosen], windows[chosen], anchors[chosen], at[chosen]
                     ends = first + windows + WINDOW - 1
                     text = np.searchsorted(block.offsets, first, "right") - 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors.view(np.int64)), pa.array(span_hashes(running, first, ends).view(np.int64)),
+                        [pa.array(anchors.view(np.int64)), pa.array(text_hashes(block.data, first, ends, running).view(np.int64)),
                          pa.array(windows.astype(np.int32)), pa.array((at - first).astype(np.int32)),
-                         pa.array([raw[a:b] for a, b in zip(first.tolist(), ends.tolist())], pa.binary()),
                          pa.array(doc[block.first + text]), pa.array(first - block.offsets[text])],
                         names=[c.split()[0] for c in STRETCHES.split(", ")])
 
     return numbered.select("doc", "text").mapInArrow(run, STRETCHES)
 
 
-def _equal_windows(rows: pd.DataFrame, texts: np.ndarray, offsets: np.ndarray, running: np.ndarray) -> pd.DataFrame:
+def _equal_windows(rows: pd.DataFrame, texts: np.ndarray, offsets: np.ndarray, running: np.ndarray, keep_first: bool) -> pd.DataFrame:
     """Runs of windows of the chosen stretches that occur among them more than once."""
     windows = rows["windows"].to_numpy()[texts].astype(np.int64)
     starts = ranges(offsets[texts], windows)
+    of = np.repeat(np.arange(len(texts)), windows)
+    within = starts - offsets[texts][of]
     _, inverse, counts = np.unique(span_hashes(running, starts, starts + WINDOW), return_inverse=True, return_counts=True)
-    repeated = np.flatnonzero(counts[inverse] > 1)
-    of = np.repeat(np.arange(len(texts)), windows)[repeated]
-    within = starts[repeated] - offsets[texts][of]
+    repeated = counts[inverse] > 1
+    if keep_first:
+        order = np.lexsort((rows["start"].to_numpy()[texts][of] + within, rows["doc"].to_numpy()[texts][of], inverse))
+        repeated[order[np.cumsum(counts) - counts]] = False
+    repeated = np.flatnonzero(repeated)
+    of, within = of[repeated], within[repeated]
     opens = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (np.diff(within) > 1)]) if len(of) else of
     runs: dict[int, list[dict[str, int]]] = {}
     for text, at, n in zip(texts[of[opens]].tolist(), within[opens].tolist(), np.diff(opens, append=len(of)).tolist()):
@@ -109,8 +113,8 @@ def _equal_windows(rows: pd.DataFrame, texts: np.ndarray, offsets: np.ndarray, r
     return pd.DataFrame({"anchor": found["anchor"], "content": found["content"], "runs": pd.Series(list(runs.values()), found.index, object)})
 
 
-def compare_stretches(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows that the stretches of one share have in common."""
+def compare_stretches(rows: pd.DataFrame, keep_first: bool = False) -> pd.DataFrame:
+    """Runs of windows that the stretches of one share have in common, or that an earlier one has."""
     give_back_memory()  # of the share before
     lengths = rows["bytes"].map(len).to_numpy()
     offsets = np.cumsum(lengths) - lengths
@@ -130,33 +134,48 @@ def compare_stretches(rows: pd.DataFrame) -> pd.DataFrame:
     for i in range(blocks_held):
         alike &= padded[order[:-1] + i] == padded[order[1:] + i]
     owner = np.insert(of, ends, np.arange(len(rows)))
-    return _equal_windows(rows, np.unique(owner[np.r_[order[:-1][alike], order[1:][alike]]]), offsets, running)
+    return _equal_windows(rows, np.unique(owner[np.r_[order[:-1][alike], order[1:][alike]]]), offsets, running, keep_first)
 
 
-def common_runs(kinds: DataFrame, share: int = SHARE) -> DataFrame:
+def with_bytes(kinds: DataFrame, numbered: DataFrame) -> DataFrame:
+    """``kinds`` with the bytes of each, taken from the text where its first copy stands."""
+    wanted = kinds.groupBy("doc").agg(F.collect_list(F.struct(*kinds.columns)).alias("kinds"))
+    text = F.col("text").cast("binary")
+    cut = F.transform("kinds", lambda k: k.withField("bytes", F.substring(text, (k["start"] + 1).cast("int"), k["windows"] + WINDOW - 1)))
+    return numbered.select("doc", "text").join(wanted, "doc").select(F.explode(cut).alias("kind")).select("kind.*")
+
+
+def common_runs(kinds: DataFrame, numbered: DataFrame, keep_first: bool, share: int = SHARE) -> DataFrame:
     """Windows that different stretches of one anchor have in common.
 
-    An anchor with more stretches than a share is dealt over several.  Equal windows that were
-    dealt apart are then matched by their hashes, so no task holds all stretches of an anchor.
+    An anchor whose stretches all occur twice as a whole has nothing left to find, unless first
+    copies are kept.  An anchor with more stretches than a share is dealt over several.  Equal
+    windows that were dealt apart are then matched by their hashes, so no task holds all
+    stretches of an anchor.
     """
-    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    rows = staged(kinds.join(per_anchor, "anchor"), "stretches")
+    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1")
+    if not keep_first:
+        per_anchor = per_anchor.where("fewest = 1")
+    rows = staged(with_bytes(kinds.drop("copies").join(per_anchor.drop("fewest"), "anchor"), numbered), "stretches")
     parts = F.ceil(F.col("kinds") / share)
     shares = max(1, -(-rows.count() // share))
     found = (rows.withColumn("share", F.pmod(F.xxhash64("anchor", F.pmod("content", parts)), F.lit(shares)))
-             .groupBy("share").applyInPandas(compare_stretches, RUNS))
+             .groupBy("share").applyInPandas(lambda part: compare_stretches(part, keep_first), RUNS))
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 running = prefix_hashes(np.frombuffer(row.bytes, np.uint8))
                 at = np.arange(row.windows)
-                yield pd.DataFrame({"hash": span_hashes(running, at, at + WINDOW).view(np.int64), "anchor": row.anchor, "content": row.content, "at": at})
+                yield pd.DataFrame({"hash": span_hashes(running, at, at + WINDOW).view(np.int64), "anchor": row.anchor,
+                                    "content": row.content, "at": at, "doc": row.doc, "place": row.start + at})
 
-    apart = rows.where(parts > 1).mapInPandas(hashes, "hash long, anchor long, content long, at int")
-    twice = apart.groupBy("hash").count().where("count > 1").select("hash")
-    matched = apart.join(twice, "hash").select("anchor", "content", F.array(F.struct("at", F.lit(1).alias("windows"))).alias("runs"))
-    return found.unionByName(matched)
+    apart = rows.where(parts > 1).mapInPandas(hashes, "hash long, anchor long, content long, at int, doc long, place long")
+    twice = apart.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1")
+    matched = apart.join(twice, "hash")
+    if keep_first:
+        matched = matched.where(F.struct("doc", "place") != F.col("first"))
+    return found.unionByName(matched.select("anchor", "content", F.array(F.struct("at", F.lit(1).alias("windows"))).alias("runs")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,25 +208,29 @@ def whole_characters(kept: Column) -> Column:
     return F.regexp_replace(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     """Remove each byte in a 200-byte string that starts anywhere else too.
 
+    With ``keep_first`` the string that comes first in the table stays, and only later ones go.
     Returns ``row``, a structure of the columns of ``docs`` but for the text, ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes left of the text; a
     character may be cut.  Null counts as empty.  All rows stay, and repeated rows are copies of
     each other.
     """
     others = [c for c in docs.columns if c != "text"]
-    numbered = staged(docs.select(F.monotonically_increasing_id().alias("doc"), F.struct(*others).alias("row"), "text"), "numbered")
-    found = staged(shared_stretches(numbered, repeated_anchors(numbered)), "shared-stretches")
-    kinds = found.groupBy("anchor", "content", "windows", "anchor_at", "bytes").count()
-    whole = (found.groupBy("anchor", "content", "windows").count().where("count > 1")
-             .select("anchor", "content", F.array(F.struct(F.lit(0).alias("at"), "windows")).alias("runs")))
-    places = found.select("anchor", "content", "doc", F.col("at").alias("from"))
-    runs = (places.join(whole.unionByName(common_runs(kinds)), ["anchor", "content"])
-            .select("doc", "from", F.explode("runs").alias("run"))
+    numbered = bucketed(docs.select(F.monotonically_increasing_id().alias("doc"), F.struct(*others).alias("row"), "text"), "doc", "numbered")
+    places = staged(shared_stretches(numbered, repeated_anchors(numbered)), "shared-stretches")
+    kinds = staged(places.groupBy("anchor", "content", "windows", "anchor_at").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", F.col("at").alias("start"))).alias("first")).select("*", "first.*").drop("first"), "kinds")
+    # A stretch that occurs twice is repeated throughout.
+    found = common_runs(kinds, numbered, keep_first).withColumn("but", F.lit(None).cast("struct<doc:long,start:long>")).unionByName(
+        kinds.where("copies > 1").select("anchor", "content", F.array(F.struct(F.lit(0).alias("at"), "windows")).alias("runs"),
+                                         F.when(F.lit(keep_first), F.struct("doc", "start")).alias("but")))
+    runs = (places.select("anchor", "content", "doc", F.col("at").alias("start")).join(found, ["anchor", "content"])
+            .where(~F.struct("doc", "start").eqNullSafe(F.col("but")))
+            .select("doc", "start", F.explode("runs").alias("run"))
             .groupBy("doc").agg(F.collect_list(F.struct(
-                (F.col("from") + F.col("run.at")).alias("start"), (F.col("run.windows") + WINDOW - 1).cast("long").alias("length"))).alias("runs")))
+                (F.col("start") + F.col("run.at")).alias("start"), (F.col("run.windows") + WINDOW - 1).cast("long").alias("length"))).alias("runs")))
     schema = T.StructType([numbered.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                            T.StructField("kept", T.BinaryType())])
     return numbered.join(runs, "doc", "left").select("row", "text", "runs").mapInArrow(_cut, schema)

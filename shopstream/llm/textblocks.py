@@ -7,6 +7,7 @@ memory follows the longest text rather than the batch.  A text is never cut.
 from __future__ import annotations
 
 import ctypes
+import hashlib
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -15,6 +16,10 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 18
 
+#: Longest span that the running hash tells apart safely: beyond it there are short patterns,
+#: such as the Thue-Morse sequence and its opposite, that always meet.
+POLYNOMIAL_BYTES = 256
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -99,6 +104,15 @@ def span_hashes(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((running[ends] - running[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, running: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hashes of byte spans of any length; ``running`` are the prefix hashes, if at hand."""
+    hashes = span_hashes(prefix_hashes(data) if running is None else running, starts, ends)
+    for i in np.flatnonzero(ends - starts > POLYNOMIAL_BYTES):
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def word_spans(block: Block, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of non-space bytes, none reaching over two texts.
 
@@ -150,10 +164,11 @@ def in_use(key: tuple, build: Callable[[], Any]) -> Any:
 
 
 class SpanCache:
-    """What an encoder returned for each distinct span, kept by the span's hash.
+    """What an encoder returned for each distinct span, found by the span's hash and compared by its bytes.
 
     An open-addressing table in arrays; ``encode`` sees each distinct span once and returns
-    the ids of all spans laid end to end and the number of ids of each.  Beyond ``limit`` spans the table starts anew, which bounds memory and changes no result.
+    the ids of all spans laid end to end and the number of ids of each.  Beyond ``limit`` spans
+    the table starts anew, which bounds memory and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 19):
@@ -162,37 +177,48 @@ class SpanCache:
 
     def _clear(self) -> None:
         self.slots = np.full(1 << (int(self.limit).bit_length() + 1), -1, np.int32)
-        self.keys = np.zeros(1 << 12, np.uint64)
-        self.starts = np.zeros(1 << 12, np.int64)
-        self.lengths = np.zeros(1 << 12, np.int32)
-        self.ids = np.zeros(1 << 14, np.int32)
-        self.n = self.used = 0
+        self.keys = np.zeros(0, np.uint64)
+        self.starts, self.span_starts, self.sizes = np.zeros((3, 0), np.int64)
+        self.lengths = np.zeros(0, np.int32)
+        self.ids, self.span_bytes = np.zeros(0, np.int32), np.zeros(0, np.uint8)
+        self.n = self.n_ids = self.n_bytes = 0
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Entry of each hash or -1, and the slot where the search ended."""
         mask = len(self.slots) - 1
         at = (hashes & np.uint64(mask)).astype(np.int64)
         found = self.slots[at]
-        open_ = np.flatnonzero((found >= 0) & (self.keys[found] != hashes))
+        open_ = np.flatnonzero(found >= 0)
+        open_ = open_[self.keys[found[open_]] != hashes[open_]]
         while len(open_):
             at[open_] = (at[open_] + 1) & mask
-            found[open_] = entry = self.slots[at[open_]]
-            open_ = open_[(entry >= 0) & (self.keys[entry] != hashes[open_])]
+            found[open_] = self.slots[at[open_]]
+            open_ = open_[found[open_] >= 0]
+            open_ = open_[self.keys[found[open_]] != hashes[open_]]
         return found, at
 
-    def _add(self, hashes: np.ndarray, flat: np.ndarray, lengths: np.ndarray) -> None:
-        n, used = self.n + len(hashes), self.used + len(flat)
-        for name in ("keys", "starts", "lengths"):
-            old = getattr(self, name)
-            if n > len(old):
-                setattr(self, name, np.concatenate([old, np.zeros(max(n, 2 * len(old)) - len(old), old.dtype)]))
-        if used > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(used, 2 * len(self.ids)) - len(self.ids), np.int32)])
-        self.keys[self.n:n], self.lengths[self.n:n] = hashes, lengths
-        self.starts[self.n:n] = self.used + np.cumsum(lengths) - lengths
-        self.ids[self.used:used] = flat
-        entries = np.arange(self.n, n, dtype=np.int32)
-        self.n, self.used = n, used
+    def _put(self, name: str, used: int, values: np.ndarray) -> None:
+        """Write ``values`` behind the ``used`` first ones, in an array that doubles when it is full."""
+        held = getattr(self, name)
+        if used + len(values) > len(held):
+            held = np.concatenate([held[:used], np.zeros(max(1 << 12, used, len(values)) + len(values), held.dtype)])
+            setattr(self, name, held)
+        held[used:used + len(values)] = values
+
+    def _store(self, spans: list[bytes], hashes: np.ndarray) -> np.ndarray:
+        """New entries for the spans, which no hash leads to yet."""
+        flat, lengths = self.encode(spans)
+        sizes = np.fromiter(map(len, spans), np.int64, len(spans))
+        for name, values in (("keys", hashes), ("lengths", lengths), ("starts", self.n_ids + np.cumsum(lengths) - lengths),
+                             ("span_starts", self.n_bytes + np.cumsum(sizes) - sizes), ("sizes", sizes)):
+            self._put(name, self.n, values)
+        self._put("ids", self.n_ids, flat)
+        self._put("span_bytes", self.n_bytes, np.frombuffer(b"".join(spans), np.uint8))
+        entries = np.arange(self.n, self.n + len(spans), dtype=np.int32)
+        self.n, self.n_ids, self.n_bytes = self.n + len(spans), self.n_ids + len(flat), self.n_bytes + int(sizes.sum())
+        return entries
+
+    def _index(self, entries: np.ndarray) -> None:
         while len(entries):  # entries that met in one free slot look for the next one
             _, at = self._find(self.keys[entries])
             self.slots[at] = entries
@@ -200,7 +226,7 @@ class SpanCache:
 
     def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Entry numbers of the spans, valid until the next call."""
-        hashes = span_hashes(prefix_hashes(data), starts, ends)
+        hashes = text_hashes(data, starts, ends)
         found, _ = self._find(hashes)
         missing = np.flatnonzero(found < 0)
         if len(missing):
@@ -214,8 +240,18 @@ class SpanCache:
                 return self.lookup(data, starts, ends)
             at = missing[first]
             raw = data.tobytes()
-            self._add(new, *self.encode([raw[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())]))
+            self._index(self._store([raw[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())], new))
             found[missing] = self._find(hashes[missing])[0]
+        return self._checked(data, starts, ends, hashes, found)
+
+    def _checked(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """``found`` with an entry of its own for each span whose bytes differ from those of the entry."""
+        sizes = np.minimum(ends - starts, self.sizes[found])
+        differ = self.sizes[found] != ends - starts
+        unlike = np.flatnonzero(data[ranges(starts, sizes)] != self.span_bytes[ranges(self.span_starts[found], sizes)])
+        differ[np.searchsorted(np.cumsum(sizes), unlike, "right")] = True
+        if differ.any():
+            found[differ] = self._store([data[s:e].tobytes() for s, e in zip(starts[differ], ends[differ])], hashes[differ])
         return found
 
     def gather(self, entries: np.ndarray) -> np.ndarray:
