@@ -1,7 +1,7 @@
 """Cleans a text corpus and packs it into training sequences.
 
 Toxic documents go, later copies of line runs are cut, one document of each group of near
-copies stays, strings that documents still share are cut, and what is left is packed.
+copies stays, later copies of strings that documents still share are cut, and what is left is packed.
 ``run(spark, folder)`` does it all; each stage also works alone.  Null and empty texts stay to
 the end, null as empty text; a column named ``n_removed`` or ``n_lines`` is replaced by such a count.
 
@@ -69,8 +69,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_stage
 def without_shared_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without strings that occur twice; those that had nothing else go."""
-    cut = substring_dedup.remove_repeated_strings(docs)
+    """Documents without later copies of strings; those that had nothing else go."""
+    cut = substring_dedup.remove_repeated_strings(docs, keep_first=True)
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_removed")]
     texts = cut.select(*others, "n_removed", F.when(F.col("n_removed") > 0, substring_dedup.whole_characters(F.col("kept")))
                        .otherwise(F.col("kept").cast("string")).alias("text"))
