@@ -242,14 +242,16 @@ def fixed_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -
     triples = staged(count_phrases(docs, 3, bitmap_of(pairs.select(pair_id("w1", "w2").alias("id"))), prefixes, min_count), "triples")
 
     def word(i: int) -> DataFrame:
-        return words.select(F.col("w").alias(f"w{i}"), F.col("word").alias(f"word{i}"), F.col("n").alias(f"n{i}"), *(["lang"] if i == 1 else []))
+        return words.select(F.col("w").alias(f"w{i}"), F.col("word").alias(f"word{i}"), F.col("n").alias(f"n{i}"), *(["lang"] if i == 1 else [])).hint("merge")
 
     longer = (triples.select("w1", "w2", "a").unionByName(triples.select(F.col("w2").alias("w1"), F.col("w3").alias("w2"), "a"))
-              .groupBy("w1", "w2").agg(F.max("a").alias("longest")))
+              .groupBy("w1", "w2").agg(F.max("a").alias("longest"))).hint("merge")
     of_two = (pairs.join(longer, ["w1", "w2"], "left").where(f"longest is null or 100 * longest < {COVERED} * a")
               .join(word(1), "w1").join(word(2), "w2")
               .select("lang", F.concat_ws(" ", "word1", "word2").alias("phrase"), "a", F.col("n1").alias("l"), F.col("n2").alias("r"), _score("n1", "n2").alias("score")))
-    head, tail = pairs.withColumnRenamed("a", "n12"), pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("n23"))
+    # These tables grow with the vocabulary, so they are merged rather than broadcast.
+    head = pairs.withColumnRenamed("a", "n12").hint("merge")
+    tail = pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("n23")).hint("merge")
     cuts = F.least(*[F.struct(_score(left, right).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
                      for k, (left, right) in enumerate([("n1", "n23"), ("n12", "n3")])])
     of_three = (triples.join(head, ["w1", "w2"]).join(tail, ["w2", "w3"]).join(word(1), "w1").join(word(2), "w2").join(word(3), "w3")

@@ -12,7 +12,6 @@ holds all words of a length.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,9 +23,8 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.staging import staged
 
-#: Letters A to Z in either case and those of Latin-1.
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+#: In Latin-1, A-Z to a-z, and a space for all that is neither one of these nor in À-ÿ.
+LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 MIN_LETTERS, MIN_COUNT = 7, 2
 #: A word is a variant of a neighbour that is this many times as common.
 TIMES = 10
@@ -34,11 +32,16 @@ TIMES = 10
 #: Words that decide where the upper trees split; the splits change no result.
 SAMPLE = 1 << 17
 #: Words that a task builds a lower tree from, and words of its leaves.
-SHARE, LEAF = 1 << 13, 24
+SHARE, LEAF = 1 << 15, 24
 #: Code points with equal low bits count as one letter.
 KINDS = 32
 
 
+def words_of(text: str | None) -> list[bytes]:
+    """The lower-cased runs of letters of a text, in Latin-1, where each letter is a byte."""
+    return (text or "").encode("latin-1", "replace").translate(LETTERS).split()
+
+
 def letters_of(words: list[str]) -> np.ndarray:
     """Code points of words of one length, a row each."""
     return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
@@ -109,26 +112,43 @@ def one_edit_apart(words: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ahead + behind >= short.shape[1]
 
 
+def _packed(letters: np.ndarray) -> np.ndarray:
+    """Up to eight letters of each row in one number."""
+    out = np.zeros((len(letters), 8), np.uint8)
+    out[:, :letters.shape[1]] = letters
+    return out.view(np.uint64).ravel()
+
+
+def _near_pairs(words: np.ndarray, homes: np.ndarray, tree: LetterTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``words`` and of ``homes``, which ``tree`` holds, that are one edit apart."""
+    longer = homes.shape[1] - words.shape[1]
+    # An edit leaves the first or the last half of the letters as they were.
+    half = min(homes.shape[1], words.shape[1]) // 2
+    rest = min(homes.shape[1], words.shape[1]) - half
+    heads, home_heads = (_packed(x[:, :min(half, 8)]) for x in (words, homes))
+    tails, home_tails = (_packed(x[:, x.shape[1] - min(rest, 8):]) for x in (words, homes))
+    for leaf, near in tree.search(letter_counts(words), int(longer >= 0), int(longer <= 0)):
+        held = tree.leaves[leaf]
+        for some in np.array_split(near, len(near) * len(held) // (1 << 20) + 1):
+            a, b = np.nonzero((heads[some, None] == home_heads[held]) | (tails[some, None] == home_tails[held]))
+            a, b = some[a], held[b]
+            found = one_edit_apart(words[a], homes[b])
+            yield a[found], b[found]
+
+
 def _near_in_share(rows: pd.DataFrame) -> pd.DataFrame:
     """For each word that looks into a share: its neighbours there and the most common of them."""
-    rows = rows.sort_values("word", key=lambda words: words.str.encode("latin-1"))
     homes, seekers = rows[rows["home"]], rows[~rows["home"]]
+    homes = homes.sort_values("word")  # in order of code points
     pairs = [np.zeros((0, 2), np.int64)]
     if len(homes):
         letters = letters_of(homes["word"].tolist())
         tree = LetterTree(letter_counts(letters), LEAF)
-        for length, at in seekers.groupby(seekers["word"].str.len()).indices.items():
-            own = letters_of(seekers["word"].iloc[at].tolist())
-            longer = letters.shape[1] - length
-            for leaf, near in tree.search(letter_counts(own), int(longer >= 0), int(longer <= 0)):
-                held = tree.leaves[leaf]
-                for some in np.array_split(near, len(near) * len(held) // (1 << 18) + 1):
-                    a, b = np.repeat(some, len(held)), np.tile(held, len(some))
-                    found = one_edit_apart(own[a], letters[b])
-                    pairs.append(np.stack([at[a[found]], b[found]], axis=1))
+        for _, at in seekers.groupby(seekers["word"].str.len()).indices.items():
+            pairs += [np.stack([at[a], b], axis=1) for a, b in _near_pairs(letters_of(seekers["word"].iloc[at].tolist()), letters, tree)]
     seeker, home = np.concatenate(pairs).T
     n = homes["n"].to_numpy()
-    order = np.lexsort((home, -n[home], seeker))  # of equally common ones the first in order of code points
+    order = np.lexsort((home, -n[home], seeker))
     seeker, home = seeker[order], home[order]
     first = np.flatnonzero(np.diff(seeker, prepend=-1))
     return pd.DataFrame({"word": seekers["word"].to_numpy()[seeker[first]], "near": np.diff(first, append=len(seeker)),
@@ -139,10 +159,10 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts, of every word with enough letters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[str] = Counter()
+            counts: Counter[bytes] = Counter()
             for text in batch.column("text"):
-                counts.update(RUN.findall((text.as_py() or "").translate(LOWER)))
-            long = {word: n for word, n in counts.items() if len(word) >= min_letters}
+                counts.update(words_of(text.as_py()))
+            long = {word.decode("latin-1"): n for word, n in counts.items() if len(word) >= min_letters}
             yield pa.RecordBatch.from_arrays([pa.array(long.keys(), pa.string()), pa.array(long.values(), pa.int64())], names=["word", "n"])
 
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -158,15 +178,25 @@ def near_words(words: DataFrame) -> DataFrame:
         tree.leaves = []
     alone = LetterTree(np.zeros((0, KINDS), np.int64), 1)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for length, some in batch.groupby(batch["word"].str.len()):
-                counts = letter_counts(letters_of(some["word"].tolist()))
-                for other, more, fewer, home in ((length, 0, 0, True), (length, 1, 1, False), (length + 1, 1, 0, False), (length - 1, 0, 1, False)):
-                    for leaf, rows in trees.get(other, alone).search(counts, more, fewer):
-                        yield some.iloc[rows].assign(length=other, leaf=leaf, home=home)
-
-    dealt = words.select("word", "n").mapInPandas(deal, "word string, n long, length int, leaf int, home boolean")
+            words = batch.column("word").to_pylist()
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            sent = [np.zeros((0, 4), np.int64)]
+            for length in np.unique(sizes).tolist():
+                own = np.flatnonzero(sizes == length)
+                counts = letter_counts(letters_of([words[i] for i in own]))
+                for other, more, fewer, home in ((length, 0, 0, 1), (length, 1, 1, 0), (length + 1, 1, 0, 0), (length - 1, 0, 1, 0)):
+                    sent += [np.column_stack([own[rows], np.tile([other, leaf, home], (len(rows), 1))])
+                             for leaf, rows in trees.get(other, alone).search(counts, more, fewer)]
+            row, other, leaf, home = np.concatenate(sent).T
+            for part in np.array_split(np.arange(len(row)), len(row) // 50_000 + 1):
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(row[part])) for c in ("word", "n")),
+                     pa.array(other[part], pa.int32()), pa.array(leaf[part], pa.int32()), pa.array(home[part] == 1)],
+                    names=["word", "n", "length", "leaf", "home"])
+
+    dealt = words.select("word", "n").mapInArrow(deal, "word string, n long, length int, leaf int, home boolean")
     found = dealt.groupBy("length", "leaf").applyInPandas(_near_in_share, "word string, near long, form string, form_n long")
     best = F.min(F.struct((-F.col("form_n")).alias("order"), "form", "form_n")).alias("best")
     return found.groupBy("word").agg(F.sum("near").alias("n_near"), best).select("word", "n_near", "best.form", "best.form_n")
