@@ -18,9 +18,9 @@ def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
 
     Spark's JSON parser stops after the first complete value and ignores what
     follows, so ``{"a":1}}`` would parse.  The text is therefore parsed inside
-    an array with its own length behind it, ``[text,length]``: whatever follows
-    the object then breaks the array or takes the length's place.  The text must
-    also start with ``{`` (JSON white space before it allowed).
+    an array with its own checksum behind it, ``[text,"checksum"]``: whatever follows
+    the object then breaks the array or takes the checksum's place, and no text
+    can name its own.  The text must also start with ``{`` (JSON white space before it allowed).
 
     The parse is produced by a one-element ``inline`` generator.  Filters on
     fields of the parsed value then stay above the generator; without it the
@@ -29,13 +29,14 @@ def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
     """
     others = [F.col(c) for c in df.columns if c != text_col]
     text = F.col(text_col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")))
-    pair = F.struct(text.alias(text_col), wrapped.alias("_wrapped"))
+    checksum = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]')))
+    pair = F.struct(text.alias(text_col), checksum.alias("_checksum"), wrapped.alias("_wrapped"))
     parsed = df.select(*others, F.inline(F.array(pair)))
-    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == F.length(text)
+    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == F.col("_checksum")
     shaped = text.rlike(r"^[ \t\n\r]*\{")
     value = F.when(single & shaped, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
-    return parsed.withColumn(alias, value).drop("_wrapped")
+    return parsed.withColumn(alias, value).drop("_wrapped", "_checksum")
 
 
 def _path(field: str) -> str:

@@ -403,3 +403,23 @@ def alert_emission_latency(alerts: DataFrame, actions: DataFrame,
         F.timestamp_millis(emitted).alias("emitted_at"),
         (emitted - F.col("ready_ms")).alias("trigger_wait_ms"),
         (emitted - F.col("end_ms")).alias("after_window_ms"))
+
+
+def alert_device_recurrence(alerts: DataFrame) -> DataFrame:
+    """Devices by how often they come back: days with alerts, then the longest run of minutes.
+
+    An alert's minute less its number among the device's alerts is the same throughout a run.
+    Ranks are counted over the few distinct pairs of figures, not over all devices.
+    """
+    minute = F.floor(F.col("ts") / F.lit(60_000))
+    number = F.row_number().over(Window.partitionBy("mid").orderBy("minute"))
+    minutes = alerts.select("mid", minute.alias("minute")).distinct()
+    runs = (minutes.withColumn("run", F.col("minute") - number)
+            .groupBy("mid", "run").agg(F.count(F.lit(1)).alias("length")))
+    days = minutes.groupBy("mid").agg(F.count_distinct(F.floor(F.col("minute") / F.lit(24 * 60))).alias("days"))
+    figures = ["days", "longest_run"]
+    devices = days.join(runs.groupBy("mid").agg(F.max("length").alias("longest_run")), "mid")
+    better = Window.orderBy(F.desc("days"), F.desc("longest_run")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (devices.groupBy(*figures).agg(F.count(F.lit(1)).alias("devices"))
+             .select(*figures, (F.coalesce(F.sum("devices").over(better), F.lit(0)) + 1).alias("rank")))
+    return devices.join(ranks, figures).select("mid", *figures, "rank")

@@ -9,11 +9,13 @@ in storage; the 24-hour answers fill empty hours with 0 by joining a fixed
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import hours_of_day
+from shopstream.operators.orders import order_rows
 
 # Ids and display names of the three daily totals, in dashboard order.
 TOTALS = [("dau", "新增日活"), ("new_mid", "新增设备"), ("order_amount", "新增交易额")]
@@ -46,6 +48,27 @@ def realtime_total(dau: DataFrame, launches: DataFrame, orders: DataFrame, day:
     return rows.orderBy("_o").drop("_o")
 
 
+def totals_so_far(deliveries: DataFrame, entries: DataFrame, now: dt.datetime) -> DataFrame:
+    """The daily totals of the UTC date of ``now`` as they were known then, and a day earlier as known a day earlier.
+
+    What arrived later does not count, even if it belongs to the day.  ``deliveries`` are
+    launches with ``arrived_at``; ``entries`` is the change log.
+    """
+    moments = {"today": now, "yesterday": now - dt.timedelta(days=1)}
+    days = {name: moment.astimezone(dt.timezone.utc).date().isoformat() for name, moment in moments.items()}
+    known = {name: F.col("arrived_at") <= F.lit(moment) for name, moment in moments.items()}
+    dau = deliveries.agg(*[F.count_distinct(F.when(known[n] & (F.col("log_date") == days[n]), F.col("uid"))).alias(n) for n in moments])
+    first_days = deliveries.groupBy("mid").agg(*[F.min(F.when(known[n], F.col("log_date"))).alias(n) for n in moments])
+    devices = first_days.agg(*[F.count_if(F.col(n) == days[n]).alias(n) for n in moments])
+    amounts = [order_rows(entries.where(F.col("executed_at") <= F.lit(moments[n]))).where(F.col("create_date") == days[n])
+               .select(*[F.col("total_amount") if m == n else F.lit(None).alias(m) for m in moments]).toDF(*moments) for n in moments]
+    amount = amounts[0].unionByName(amounts[1]).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in moments])
+    parts = [part.select(F.lit(i).alias("_o"), F.lit(id_).alias("id"), F.lit(name).alias("name"),
+                         *[F.col(n).cast("double").alias(n) for n in moments])
+             for i, ((id_, name), part) in enumerate(zip(TOTALS, (dau, devices, amount)))]
+    return reduce(DataFrame.unionByName, parts).orderBy("_o").drop("_o")
+
+
 def hourly_comparison(spark: SparkSession, hourly: DataFrame, day_col: str, hour_col: str,
                       value: Column, day: str, zero: Column) -> DataFrame:
     """24 rows (hour, today, yesterday) of an hourly series for ``day`` and the

@@ -13,7 +13,9 @@ them without any order-dependent logic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.masking import mask_name, mask_phone
@@ -42,6 +44,8 @@ DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 AMOUNT_TYPE = "decimal(16,2)"
 ORDER_STATUS_NEW = "1001"
 ORDER_STATUS_PAID = "1002"
+ORDER_STATUS_CANCELLED = "1003"
+ORDER_STATUS_SHIPPED = "1004"
 
 
 def row_images(entries: DataFrame, table: str, event_types: tuple[str, ...],
@@ -166,6 +170,43 @@ def order_status_history(changes: DataFrame) -> DataFrame:
             .agg(F.min("executed_at").alias("first_at"), F.count(F.lit(1)).alias("images")))
 
 
+HISTORY_COLUMNS = ["order_status", "user_id", "province_id", "total_amount", "create_time", "operate_time", "tracking_no"]
+
+
+def order_versions(changes: DataFrame) -> DataFrame:
+    """Every version of each order, numbered from 1, with the time span in which it was valid.
+
+    A delete ends a version and starts none.  ``valid_to`` is null for the version that holds now.
+    """
+    order = Window.partitionBy("id").orderBy(*CHANGE_ORDER)
+    version = F.count_if(F.col("event_type") != DELETE).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = changes.select("id", "event_type", version.alias("version"), *HISTORY_COLUMNS, F.col("executed_at").alias("valid_from"),
+                           F.lead("executed_at").over(order).alias("valid_to"))
+    return spans.where(F.col("event_type") != DELETE).drop("event_type")
+
+
+def orders_as_of(versions: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The version of each order that was valid at ``moment``."""
+    at = F.lit(moment)
+    return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def order_status_funnel(changes: DataFrame) -> DataFrame:
+    """Per creation day, how many orders ever were paid, shipped and cancelled, and their shares.
+
+    The day is that of the order's first image; null if it has no valid date.
+    """
+    first = F.min(F.struct(*CHANGE_ORDER, "create_time")).alias("first")
+    reached = {"paid": ORDER_STATUS_PAID, "shipped": ORDER_STATUS_SHIPPED, "cancelled": ORDER_STATUS_CANCELLED}
+    per_order = changes.where(F.col("event_type") != DELETE).groupBy("id").agg(
+        first, *[F.coalesce(F.bool_or(F.col("order_status") == status), F.lit(False)).alias(name) for name, status in reached.items()])
+    day = F.substring("first.create_time", 1, 10)
+    valid = F.coalesce(day.rlike(DATE_PREFIX_PATTERN + r"\z"), F.lit(False)) & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    return (per_order.groupBy(F.when(valid, day).alias("create_date"))
+            .agg(F.count(F.lit(1)).alias("orders"), *[F.count_if(name).alias(name) for name in reached])
+            .select("*", *[(F.col(name) / F.col("orders")).alias(f"{name}_share") for name in reached]))
+
+
 def order_status_mix(state: DataFrame) -> DataFrame:
     """Current orders and plain-decimal amounts per creation day and status."""
     ct = F.col("create_time")

@@ -7,6 +7,8 @@ from the order table (inserted orders, whatever their later status).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from shopstream.operators import launches as L
 from shopstream.operators import metrics as M
 from shopstream.operators import orders as O
 from shopstream.plans.activity import FIRST_LAUNCH_CTE, daily_active_rows, launches
-from shopstream.plans.orders import ORDERS_CTE, orders
+from shopstream.plans.orders import ORDERS_CTE, entries, orders
+from shopstream.sources.tables import LAUNCH_TOPIC, read_table
 
 DAY = "2025-06-15"
+MOMENT = dt.datetime(2025, 6, 15, 14, 30, tzinfo=dt.timezone.utc)
 
 
 def realtime_total(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
@@ -24,6 +28,17 @@ def realtime_total(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFr
     return M.realtime_total(L.first_launch(lau), lau, orders(spark, data_dir), day)
 
 
+def dashboard_at(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Today's totals so far next to yesterday's at the same time of day; ``now`` is the current time if not given."""
+    deliveries = L.accepted_launches(read_table(spark, data_dir, LAUNCH_TOPIC), keep=["arrived_at"])
+    return M.totals_so_far(deliveries, entries(spark, data_dir), now or dt.datetime.now(dt.timezone.utc))
+
+
+def dashboard_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard as it opened at the moment the other answers here are about."""
+    return dashboard_at(spark, data_dir, MOMENT)
+
+
 def realtime_hour_dau(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     return M.realtime_hour_dau(spark, daily_active_rows(spark, data_dir), day)
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shopstream.operators import actions as A
 from shopstream.operators import graph as G
 from shopstream.operators import launches as L
-from shopstream.plans.activity import LAUNCHES_CTE
-from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table, spread
+from shopstream.operators import sessions as V
+from shopstream.plans.activity import LAUNCHES_CTE, launches
+from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, WEB_ACTION_TOPIC, read_table, spread
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,18 @@ def parse_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions(spark, data_dir)
 
 
+def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each account on each device, from launches and actions."""
+    return V.app_sessions(V.activity(launches(spark, data_dir), actions(spark, data_dir)))
+
+
+def alert_device_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices with coupon alerts in the app or the web shop, ranked as repeat offenders."""
+    both = A.accepted_actions(read_table(spark, data_dir, ACTION_TOPIC).select("value")
+                              .unionByName(read_table(spark, data_dir, WEB_ACTION_TOPIC).select("value")))
+    return A.alert_device_recurrence(A.coupon_alerts(both))
+
+
 def coupon_takes_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.coupon_takes_by_item(actions(spark, data_dir))
 

@@ -22,10 +22,13 @@ from shopstream.plans.engagement import actions
 from shopstream.session import work_dir
 from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table, table_path
 from shopstream.sources.topics import read_changelog, read_log_posts, read_topic
+from shopstream.streaming import active_accounts as AA
 from shopstream.streaming import alerts as AJ
 from shopstream.streaming import dau as DJ
 from shopstream.streaming import ingest as IJ
+from shopstream.streaming import order_history as HJ
 from shopstream.streaming import orders as OJ
+from shopstream.streaming import publish as PJ
 
 AVAILABLE_NOW = {"availableNow": True}
 BACKFILL_FIRST_DAY = "2025-06-10"
@@ -161,6 +164,30 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return SJ.current_orders(SJ.read_states(spark, f"{wd}/state"))
 
 
+def change_log_publish_job(spark: SparkSession, data_dir: str, schemas: tuple[str, ...] = ("shopdb",)) -> DataFrame:
+    """Every row inserted into the subscribed databases, as published on the topic of its table."""
+    wd = work_dir(spark, "change_log_publish_job")
+    stream = read_changelog(spark, table_path(data_dir, "binlog_entries"))
+    _finish(PJ.change_log_publish_job(spark, stream, f"{wd}/topics", f"{wd}/checkpoint", list(schemas), trigger=AVAILABLE_NOW))
+    return PJ.read_messages(spark, f"{wd}/topics")
+
+
+def order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of all orders after the change log went through the history job."""
+    wd = work_dir(spark, "order_history_job")
+    stream = read_changelog(spark, table_path(data_dir, "binlog_entries"))
+    _finish(HJ.order_history_job(spark, stream, f"{wd}/history", f"{wd}/checkpoint", trigger=AVAILABLE_NOW))
+    return HJ.read_history(spark, f"{wd}/history")
+
+
+def active_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active accounts from the summaries that the job stored."""
+    wd = work_dir(spark, "active_accounts_job")
+    stream = read_topic(spark, table_path(data_dir, LAUNCH_TOPIC))
+    _finish(AA.active_accounts_job(spark, stream, f"{wd}/summaries", f"{wd}/checkpoint", trigger=AVAILABLE_NOW))
+    return AA.active_accounts(AA.read_summaries(spark, f"{wd}/summaries"))
+
+
 def build_sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse build written partitioned by dt (covered days replaced), read back."""
     from shopstream.sources.sinks import write_partitions

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import orders as O
+from shopstream.operators.paging import page_number
 from shopstream.sources.tables import read_table
 
 BINLOG = "binlog_entries"
@@ -33,6 +34,16 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.order_rejects(O.order_inserts(entries(spark, data_dir)))
 
 
+def order_list_page(spark: SparkSession, data_dir: str, page: int = 3, size: int = 20) -> DataFrame:
+    """One page of the order list, newest first, with names and phones masked."""
+    columns = ["id", "create_time", "user_id", "province_id", "consignee", "consignee_tel", "order_status", "total_amount"]
+    return page_number(orders(spark, data_dir).select(*columns), ["-create_time", "id"], page, size)
+
+
+def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.order_status_funnel(O.order_changes(entries(spark, data_dir)))
+
+
 def order_amount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.order_amount_by_day(orders(spark, data_dir))
 

@@ -37,6 +37,7 @@ BINLOG_SCHEMA = T.StructType([
 # Topic tables carry the stream name they were read from.
 LAUNCH_TOPIC = "launch_topic"
 ACTION_TOPIC = "action_topic"
+WEB_ACTION_TOPIC = "web_action_topic"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -69,9 +69,8 @@ def write_topic(df: DataFrame, fmt: str = "parquet", path: str | None = None,
     """A stream writer publishing ``value`` to the topic named per row in ``topic``.
 
     With ``fmt="kafka"`` the ``topic`` column selects the Kafka topic; with a
-    file format rows land under ``topic=<name>`` folders of ``path``.
+    file format rows land, with their other columns, under ``topic=<name>`` folders of ``path``.
     """
-    writer = df.select("topic", "value").writeStream.format(fmt).options(**(options or {}))
-    if fmt != "kafka":
-        writer = writer.partitionBy("topic").option("path", path)
-    return writer
+    if fmt == "kafka":
+        return df.select("topic", "value").writeStream.format(fmt).options(**(options or {}))
+    return df.writeStream.format(fmt).options(**(options or {})).partitionBy("topic").option("path", path)

@@ -118,3 +118,11 @@ def test_rule_windows_equal_brute_force(spark):
         if len(v[0]) >= 3 and not v[3]:
             expected[(mid, end // 60_000)] = (end, v[:3])
     assert alerts == {(mid, end): v for (mid, _), (end, v) in expected.items()}
+
+
+def test_devices_are_ranked_by_days_and_runs_of_minutes(spark):
+    midnight = BASE_MS + 14 * 3_600_000
+    minutes = {"night": [-2, -1, 0, 1, 5], "long": [10, 11, 12, 13, 14], "twin": [20, 21, 22, 23, 24], "once": [7], "apart": [-100, 100]}
+    alerts = spark.createDataFrame([(mid, midnight + 60_000 * m + 5_000) for mid, own in minutes.items() for m in own], "mid string, ts long")
+    rows = {r.mid: (r.days, r.longest_run, r["rank"]) for r in A.alert_device_recurrence(alerts).collect()}
+    assert rows == {"night": (2, 4, 1), "apart": (2, 1, 2), "long": (1, 5, 3), "twin": (1, 5, 3), "once": (1, 1, 5)}
