@@ -151,9 +151,9 @@ def bitmap_of(ids: DataFrame, bits: int = BITMAP_BITS) -> np.ndarray:
     """
     place = F.shiftrightunsigned("id", 64 - bits)
     found = (ids.select(F.shiftrightunsigned(place, 5).alias("at"), F.expr(f"shiftleft(1L, cast(31 - shiftrightunsigned(id, {64 - bits}) % 32 as int))").alias("bit"))
-             .groupBy("at").agg(F.bit_or("bit").alias("marks")).toPandas())
+             .groupBy("at").agg(F.bit_or("bit").alias("marks")).toArrow())
     out = np.zeros(1 << (bits - 5), ">u4")
-    out[found["at"].to_numpy(np.int64)] = found["marks"].to_numpy(np.int64)
+    out[found["at"].to_numpy()] = found["marks"].to_numpy()
     return out.view(np.uint8)
 
 

@@ -171,7 +171,7 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``n_near`` and the most common neighbour, as ``form`` and ``form_n``, of words that have one."""
     n = words.count()
-    chosen = words.where(F.pmod(F.xxhash64("word"), F.lit(-(-n // SAMPLE) or 1)) == 0).select("word").toPandas()["word"]
+    chosen = words.where(F.pmod(F.xxhash64("word"), F.lit(-(-n // SAMPLE) or 1)) == 0).select("word").toArrow()["word"].to_pandas()
     share = max(1, SHARE * len(chosen) // max(n, 1))
     trees = {int(length): LetterTree(letter_counts(letters_of(some.tolist())), share) for length, some in chosen.groupby(chosen.str.len())}
     for tree in trees.values():
