@@ -167,3 +167,14 @@ def next_day_retention(launches: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_users"),
                  F.count_if(F.col("_back").isNotNull()).alias("retained"))
             .withColumn("rate", F.col("retained") / F.col("new_users")))
+
+
+def dau_by_cohort_week(launches: DataFrame) -> DataFrame:
+    """Active accounts per day by the week, from Monday, of their first launch, and their share of that week's accounts."""
+    active = launches.select("log_date", "uid").distinct()
+    monday = F.date_format(F.date_trunc("week", F.to_date(F.min("log_date"))), "yyyy-MM-dd")
+    cohorts = active.groupBy("uid").agg(monday.alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_accounts"))
+    return (active.join(cohorts, "uid").groupBy("log_date", "cohort_week").agg(F.count(F.lit(1)).alias("active"))
+            .join(sizes, "cohort_week")
+            .select("log_date", "cohort_week", "active", "cohort_accounts", (F.col("active") / F.col("cohort_accounts")).alias("share")))

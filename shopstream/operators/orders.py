@@ -236,6 +236,35 @@ def time_to_pay_by_day(history: DataFrame) -> DataFrame:
                  F.max("wait").alias("max_wait")))
 
 
+PAYMENT_TABLE = "payment_info"
+
+
+def payments(entries: DataFrame) -> DataFrame:
+    """Payments that name their order, as inserted."""
+    return (row_images(entries, PAYMENT_TABLE, (INSERT,), ["id", "order_id", "total_amount"])
+            .where(F.coalesce(F.col("order_id") != "", F.lit(False))))
+
+
+def payment_reconciliation(state: DataFrame, paid: DataFrame) -> DataFrame:
+    """Every order next to its payments, with what doesn't fit.
+
+    ``outcome`` is ``no_order`` (payments only), ``unpaid``, ``unreadable`` (an amount that is
+    no plain decimal), ``matched``, ``underpaid`` or ``overpaid``.
+    """
+    amount = F.when(plain_amount(F.col("total_amount")), F.col("total_amount").try_cast(AMOUNT_TYPE))
+    orders = state.select(F.col("id").alias("order_id"), "order_status", amount.alias("order_amount"), F.lit(True).alias("known"))
+    sums = paid.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.when(F.count(amount) == F.count(F.lit(1)), F.sum(amount)).cast("decimal(26,2)").alias("paid_amount"))
+    outcome = (F.when(F.col("known").isNull(), "no_order").when(F.col("payments").isNull(), "unpaid")
+               .when(F.col("order_amount").isNull() | F.col("paid_amount").isNull(), "unreadable")
+               .when(F.col("order_amount") == F.col("paid_amount"), "matched")
+               .when(F.col("paid_amount") < F.col("order_amount"), "underpaid").otherwise("overpaid"))
+    return orders.join(sums, "order_id", "full_outer").select(
+        "order_id", "order_status", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"), "order_amount", "paid_amount",
+        outcome.alias("outcome"))
+
+
 # ---------------------------------------------------------------- order metrics
 
 

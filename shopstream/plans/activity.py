@@ -46,6 +46,10 @@ def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.dau_by_hour(daily_active_rows(spark, data_dir))
 
 
+def dau_by_cohort_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.dau_by_cohort_week(deliveries(spark, data_dir))
+
+
 def new_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.new_devices_by_day(deliveries(spark, data_dir))
 

@@ -16,6 +16,7 @@ from shopstream.operators import actions as A
 from shopstream.operators import launches as L
 from shopstream.operators import orders as O
 from shopstream.operators import sales as S
+from shopstream.operators import search_index as I
 from shopstream.plans import search
 from shopstream.plans.activity import deliveries
 from shopstream.plans.engagement import actions
@@ -111,18 +112,29 @@ def sale_detail_export(spark: SparkSession, data_dir: str, day: str = search.DAY
     return spark.read.schema(schema).parquet(out).where(F.col("dt") == day).select(*S.SALE_DETAIL_COLUMNS, "tokens")
 
 
-def export_sale_detail(spark: SparkSession, sales: DataFrame, dict_words: DataFrame, day: str,
-                       out: str) -> StructType:
+def export_sale_detail(spark: SparkSession, sales: DataFrame, dict_words: DataFrame, day: str | None,
+                       out: str, index: str | None = None) -> StructType:
     """Write the day's typed, tokenized sale detail under ``dt=<day>``, replacing only
-    that day; re-running leaves the same rows.  Returns the schema to read the table with."""
+    that day; re-running leaves the same rows.  With ``index`` the day's search index is
+    written there too.  No day means all days.  Returns the schema to read the table with."""
     from shopstream.functions.text import dictionary_words, token_pattern
     from shopstream.sources.sinks import write_partitions
 
     rows = S.sale_detail_rows(sales, token_pattern(dictionary_words(dict_words)), day)
     write_partitions(rows, out, "dt")
+    if index is not None:
+        I.write_index(spark.read.schema(rows.schema).parquet(out).where(F.lit(day is None) | (F.col("dt") == day)), index)
     return rows.schema
 
 
+def search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index of all warehouse days, as the export writes it."""
+    wd = work_dir(spark, "search_index_job")
+    export_sale_detail(spark, read_table(spark, data_dir, search.SALES), read_table(spark, data_dir, search.DICTIONARY),
+                       None, f"{wd}/sale_detail", f"{wd}/index")
+    return I.read_index(spark, f"{wd}/index").select("dt", "token", "user_id", "sku_id", "occurrences", "name_tokens", "copies")
+
+
 def dau_backfill(spark: SparkSession, data_dir: str, first_day: str = BACKFILL_FIRST_DAY,
                  last_day: str = BACKFILL_LAST_DAY) -> DataFrame:
     """Rebuild chosen days of a DAU table in batch and read those days back."""

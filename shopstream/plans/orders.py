@@ -44,6 +44,11 @@ def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.order_status_funnel(O.order_changes(entries(spark, data_dir)))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = entries(spark, data_dir)
+    return O.payment_reconciliation(O.order_current_state(O.order_changes(log)), O.payments(log))
+
+
 def order_amount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.order_amount_by_day(orders(spark, data_dir))
 

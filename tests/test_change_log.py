@@ -10,6 +10,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from shopstream.operators import launches as L
 from shopstream.operators import metrics as M
 from shopstream.operators import orders as O
 from shopstream.sources.tables import BINLOG_SCHEMA
@@ -114,3 +115,24 @@ def test_stored_summaries_count_any_span_within_two_per_cent(spark):
             first = (dt.date.fromisoformat(day) - dt.timedelta(days=days - 1)).isoformat()
             exact = launches.where(F.col("log_date").between(first, day)).select("uid").distinct().count()
             assert abs(found[day][name] - exact) <= 0.02 * exact, (day, name)
+
+
+def test_payments_are_matched_with_orders(spark):
+    order = lambda id_, amount: {"id": id_, "order_status": "1001", "total_amount": amount}
+    pay = lambda id_, order_id, amount: {"id": id_, "order_id": order_id, "total_amount": amount}
+    log = [entry(1, "INSERT", [order("1", "0.30"), order("2", "5"), order("3", "1,5"), order("4", "8"), order("5", "9"), order("6", "1")]),
+           entry(2, "INSERT", [pay("a", "1", "0.10"), pay("b", "1", "0.20"), pay("c", "2", "4.99"), pay("d", "3", "1"), pay("e", "5", "10"),
+                               pay("f", "6", "1"), pay("g", "x", None), pay("h", None, "1")], table="payment_info"),
+           entry(3, "DELETE", [order("6", "1")], at(10))]
+    entries = spark.createDataFrame(log + log[1:2], BINLOG_SCHEMA)
+    rows = O.payment_reconciliation(O.order_current_state(O.order_changes(entries)), O.payments(entries)).collect()
+    assert {r.order_id: (r.payments, r.outcome) for r in rows} == {
+        "1": (2, "matched"), "2": (1, "underpaid"), "3": (1, "unreadable"), "4": (0, "unpaid"), "5": (1, "overpaid"), "6": (1, "no_order"), "x": (1, "no_order")}
+
+
+def test_accounts_by_the_week_they_came_in(spark):
+    days = {"a": ["2025-06-01", "2025-06-02"], "b": ["2025-06-02", "2025-06-02", "2025-06-08"], "c": ["2025-06-08"]}
+    launches = spark.createDataFrame([(uid, day) for uid, own in days.items() for day in own], "uid string, log_date string")
+    assert sorted(map(tuple, L.dau_by_cohort_week(launches).collect())) == [
+        ("2025-06-01", "2025-05-26", 1, 1, 1.0), ("2025-06-02", "2025-05-26", 1, 1, 1.0), ("2025-06-02", "2025-06-02", 1, 2, 0.5),
+        ("2025-06-08", "2025-06-02", 2, 2, 1.0)]
