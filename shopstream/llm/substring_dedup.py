@@ -115,7 +115,6 @@ def _equal_windows(rows: pd.DataFrame, texts: np.ndarray, offsets: np.ndarray, r
 
 def compare_stretches(rows: pd.DataFrame, keep_first: bool = False) -> pd.DataFrame:
     """Runs of windows that the stretches of one share have in common, or that an earlier one has."""
-    give_back_memory()  # of the share before
     lengths = rows["bytes"].map(len).to_numpy()
     offsets = np.cumsum(lengths) - lengths
     running = prefix_hashes(np.frombuffer(b"".join(rows["bytes"]), np.uint8))
@@ -159,8 +158,14 @@ def common_runs(kinds: DataFrame, numbered: DataFrame, keep_first: bool, share:
     rows = staged(with_bytes(kinds.drop("copies").join(per_anchor.drop("fewest"), "anchor"), numbered), "stretches")
     parts = F.ceil(F.col("kinds") / share)
     shares = max(1, -(-rows.count() // share))
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        common = compare_stretches(part, keep_first)
+        give_back_memory()
+        return common
+
     found = (rows.withColumn("share", F.pmod(F.xxhash64("anchor", F.pmod("content", parts)), F.lit(shares)))
-             .groupBy("share").applyInPandas(lambda part: compare_stretches(part, keep_first), RUNS))
+             .groupBy("share").applyInPandas(compare, RUNS))
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -171,7 +171,7 @@ class SpanCache:
     the table starts anew, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 19):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 18):
         self.encode, self.limit = encode, limit
         self._clear()
 
