@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,36 +45,48 @@ ROOTS = frozenset(["html", "body", "main", "article"])
 SHARE = 0.8
 
 
-Line = tuple[str, int, tuple[int, ...]]
+Line = tuple[str, int, int]
 
 
 class PageLines(HTMLParser):
-    """Collects the text between block-level tags, with the marked elements that each piece is in."""
+    """Collects the text between block-level tags, with the elements that each piece is in.
+
+    Elements are numbered in page order from 1, so those around an element have smaller numbers;
+    0 stands for the page.  Each element knows only the one around it, which keeps the cost of
+    deeply nested pages in step with their length.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []  # pieces, tags, chain
-        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # name, number, whether never read, marked elements
-        self.chain: tuple[int, ...] = ()
-        self.articles: dict[int, tuple[int, ...]] = {}  # the marked elements around each
-        self.marked: dict[int, tuple[tuple[int, ...], set[int]]] = {}  # the marked elements and the articles around each
-        self.text: list[tuple[str, tuple[int, ...]]] = []
-        self.tags = self.elements = 0
+        self.found: list[tuple[list[tuple[str, int]], int, int]] = []  # pieces with their marked elements, tags, region
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, whether never read
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where elements of a name stand in ``open``
+        self.blocks = [0]  # where elements that end lines stand there
+        self.regions = [0]  # for each element the innermost one, itself included, that may be the content region
+        self.around = [0]  # the same without itself
+        self.marks = [0]  # for each element the innermost marked one, itself included
+        self.marked: dict[int, int] = {}  # the marked element around each marked one
+        self.articles: list[int] = []
+        self.text: list[tuple[str, int]] = []
+        self.tags = 0
 
     def end_line(self) -> None:
         if any(text.strip() for text, _ in self.text):
-            self.found.append((self.text, self.tags, self.chain))
+            self.found.append((self.text, self.tags, self.regions[self.open[-1][1]]))
             self.tags = 0
         self.text = []
 
     def lines(self, left_out: set[int]) -> list[Line]:
-        """Text, tags and the chain of open elements, outermost first, without the elements ``left_out``."""
+        """Text, tags and the innermost possible region, without the marked elements ``left_out``."""
+        gone = {0: False}
+        for n, outer in self.marked.items():
+            gone[n] = n in left_out or gone[outer]
         lines, tags = [], 0
-        for pieces, own, chain in self.found:
+        for pieces, own, region in self.found:
             tags += own
-            text = " ".join("".join(text for text, marks in pieces if left_out.isdisjoint(marks)).split())
+            text = " ".join("".join(text for text, mark in pieces if not gone[mark]).split())
             if text:
-                lines.append((text, max(1, tags), chain))
+                lines.append((text, max(1, tags), region))
                 tags = 0
         return lines
 
@@ -89,46 +101,50 @@ class PageLines(HTMLParser):
             self.end_line()
             if tag in VOID:
                 return
-            if tag == "p" and self.open and self.open[-1][0] == "p":
-                self.open.pop()
-        _, _, outside, marks = self.open[-1] if self.open else ("", 0, False, ())
+            if tag == "p" and self.open[-1][0] == "p":
+                self.close_from(len(self.open) - 1)
+        name, outer, outside = self.open[-1]
         outside = outside or tag in OUTSIDE
-        outside = outside or tag == "header" and not any(name in ("article", "main") for name, *_ in self.open)
+        outside = outside or tag == "header" and not self.places["article"] and not self.places["main"]
         named = tag == "form"
         if not outside and tag not in ROOTS:
             outside = any(k == "hidden" for k, _ in attrs)
             named = named or any(k in ("class", "id", "role") and v and OUTSIDE_NAMES.search(v) for k, v in attrs)
-        if tag in INLINE and not outside and not named and not (self.open and self.open[-1][0] in INLINE):
+        if tag in INLINE and not outside and not named and name not in INLINE:
             return
-        self.elements += 1
+        number = len(self.marks)
+        self.marks.append(self.marks[outer])
         if named and not outside:
-            self.marked[self.elements] = marks, {n for name, n, *_ in self.open if name in ("article", "main")}
-            marks = (*marks, self.elements)
-        self.open.append((tag, self.elements, outside, marks))
+            self.marked[number] = self.marks[outer]
+            self.marks[number] = number
+        self.around.append(self.regions[outer])
+        self.regions.append(self.regions[outer] if tag in SMALL else number)
         if tag in ("article", "main"):
-            self.articles[self.elements] = marks
-        self.note_chain()
+            self.articles.append(number)
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.open.append((tag, number, outside))
 
-    def note_chain(self) -> None:
-        self.chain = tuple(n for name, n, *_ in self.open if name not in SMALL)
+    def close_from(self, place: int) -> None:
+        for name, *_ in self.open[place:]:
+            self.places[name].pop()
+            if name not in INLINE:
+                self.blocks.pop()
+        del self.open[place:]
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                self.note_chain()
-                return
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                return
+        places = self.places[tag]
+        if places and (tag not in INLINE or places[-1] > self.blocks[-1]):
+            self.close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
-        if not self.open:
-            self.text.append((data, ()))
-        elif not self.open[-1][2]:
-            self.text.append((data, self.open[-1][3]))
+        _, number, outside = self.open[-1]
+        if not outside:
+            self.text.append((data, self.marks[number]))
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -168,29 +184,47 @@ def furniture(page: PageLines) -> set[int]:
     if not page.marked:
         return set()
     sizes, chosen = dense_lines(page.lines(set()))
-    held, articles, total = dict.fromkeys(page.marked, 0), set(), int(sizes[chosen].sum())
+    depths = {0: 0}
+    for n, outer in page.marked.items():
+        depths[n] = depths[outer] + 1
+    held, filled = dict.fromkeys(depths, 0), [False] * len(page.around)
     for i in np.flatnonzero(chosen):
-        pieces, _, chain = page.found[i]
-        articles.update(page.articles.keys() & set(chain))
-        for n in min((marks for text, marks in pieces if text.strip()), key=len):
-            held[n] += int(sizes[i])
-    with_article = {n for marks in page.articles.values() for n in marks}
+        pieces, _, region = page.found[i]
+        filled[region] = True
+        held[min((mark for text, mark in pieces if text.strip()), key=depths.__getitem__)] += int(sizes[i])
+    for n in range(len(filled) - 1, 0, -1):
+        filled[page.around[n]] |= filled[n]
+
+    with_article = {page.marks[n] for n in page.articles}
+    for n in reversed(page.marked):
+        if n in with_article:
+            with_article.add(page.marked[n])
+    # Articles with dense text: those around each element, and those that no other marked element parts from it.
+    articles = {n for n in page.articles if filled[n]}
+    outside_of = [0]
+    for n in range(1, len(page.around)):
+        outside_of.append(outside_of[page.around[n]] + (n in articles))
+    near = Counter(page.marks[n] for n in articles)
+    for n, outer in page.marked.items():
+        near[n] += near[outer]
+
     gone: set[int] = set()
-    queue = [(size, -n) for n, size in held.items()]  # of equal ones the innermost first
+    total = int(sizes[chosen].sum())
+    undecided = Counter(page.marked.values())  # an element holds no less than those inside it, so they come first
+    queue = [(held[n], -n) for n in page.marked if not undecided[n]]
     heapq.heapify(queue)
     while queue:
         size, n = heapq.heappop(queue)
         n = -n
-        if n in gone or size != held[n]:
-            continue
-        around, inside_of = page.marked[n]
-        beside = n not in with_article and any(set(page.articles[a]) <= set(around) for a in articles - inside_of)
+        outer = page.marked[n]
+        beside = n not in with_article and near[outer] > outside_of[page.around[n]]
         if size and size >= SHARE * total and not beside:
-            continue
-        gone.add(n)
-        total -= size
-        for outer in around:
-            held[outer] -= size
+            held[outer] += size
+        else:
+            gone.add(n)
+            total -= size
+        undecided[outer] -= 1
+        if outer and not undecided[outer]:
             heapq.heappush(queue, (held[outer], -outer))
     return gone
 
@@ -205,13 +239,17 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     sizes, chosen = dense_lines(lines)
-    held: Counter[int] = Counter()
+    held = [0] * len(parser.around)
     for i in np.flatnonzero(chosen):
-        held.update(dict.fromkeys(lines[i][2], int(sizes[i])))
-    # Numbers grow with depth along a chain, so the largest is the innermost.
-    enough = [n for n, size in held.items() if size >= SHARE * sizes[chosen].sum()]
-    region = max(parser.articles.keys() & set(enough) or enough, default=None)
-    return "\n\n".join(text for text, _, chain in lines if region is None or region in chain)
+        held[lines[i][2]] += int(sizes[i])
+    for n in range(len(held) - 1, 0, -1):
+        held[parser.around[n]] += held[n]
+    enough = [n for n in range(1, len(held)) if held[n] >= SHARE * held[0]]
+    region = max(set(parser.articles).intersection(enough) or enough, default=0)  # the innermost
+    inside = [region == 0]
+    for n in range(1, len(held)):
+        inside.append(n == region or inside[parser.around[n]])
+    return "\n\n".join(text for text, _, n in lines if inside[n])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

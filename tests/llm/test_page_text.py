@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from shopstream.llm import page_text
@@ -48,3 +50,10 @@ def test_null_repeated_and_no_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     assert sorted(map(str, (r.text for r in page_text.extract_text(pages).collect()))) == ["", "", "one"]
     assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["<div>", '<div class="comment">', '<div class="comment"><b id="share">'])
+def test_deeply_nested_elements_cost_no_more_than_others(tag):
+    started = time.process_time()
+    assert page_text.main_text(tag * 50_000 + LONG + "</i></section>" * 50_000) == LONG.strip()
+    assert time.process_time() - started < 30
