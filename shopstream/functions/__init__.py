@@ -1,11 +1,11 @@
 """Scalar Column builders: time parts, masking, JSON field access and search tokens."""
 
 from shopstream.functions.masking import mask_name, mask_phone
-from shopstream.functions.text import contains_all, token_pattern, tokenize
+from shopstream.functions.text import contains_all, dictionary_words, with_tokens
 from shopstream.functions.time import (clock_parts, day_of_ms, hour_of_ms, minute_of_ms,
                                        previous_day, split_create_time, time_parts)
 
 __all__ = [
-    "clock_parts", "contains_all", "day_of_ms", "hour_of_ms", "mask_name", "mask_phone",
-    "minute_of_ms", "previous_day", "split_create_time", "time_parts", "token_pattern", "tokenize",
+    "clock_parts", "contains_all", "day_of_ms", "dictionary_words", "hour_of_ms", "mask_name", "mask_phone",
+    "minute_of_ms", "previous_day", "split_create_time", "time_parts", "with_tokens",
 ]

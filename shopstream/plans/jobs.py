@@ -117,10 +117,10 @@ def export_sale_detail(spark: SparkSession, sales: DataFrame, dict_words: DataFr
     """Write the day's typed, tokenized sale detail under ``dt=<day>``, replacing only
     that day; re-running leaves the same rows.  With ``index`` the day's search index is
     written there too.  No day means all days.  Returns the schema to read the table with."""
-    from shopstream.functions.text import dictionary_words, token_pattern
+    from shopstream.functions.text import dictionary_words
     from shopstream.sources.sinks import write_partitions
 
-    rows = S.sale_detail_rows(sales, token_pattern(dictionary_words(dict_words)), day)
+    rows = S.sale_detail_rows(sales, dictionary_words(dict_words), day)
     write_partitions(rows, out, "dt")
     if index is not None:
         I.write_index(spark.read.schema(rows.schema).parquet(out).where(F.lit(day is None) | (F.col("dt") == day)), index)

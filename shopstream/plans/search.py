@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.text import (contains_all, dictionary_words, keyword_tokens,
-                                       token_pattern, tokenize)
+from shopstream.functions.text import contains_all, dictionary_words, keyword_tokens, with_tokens
 from shopstream.operators import sales as S
 from shopstream.operators import warehouse as W
 from shopstream.plans.engagement import actions
@@ -24,73 +23,70 @@ DAY = "2025-06-15"
 KEYWORD = "Zentra 耳机"
 
 
-def pattern(spark: SparkSession, data_dir: str) -> str:
-    """The token pattern with the custom dictionary of the given tables."""
-    return token_pattern(dictionary_words(read_table(spark, data_dir, DICTIONARY)))
+def custom_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The custom dictionary of the given tables."""
+    return dictionary_words(read_table(spark, data_dir, DICTIONARY))
 
 
-def day_rows(spark: SparkSession, data_dir: str, day: str, pat: str | None = None) -> DataFrame:
-    pat = pat or pattern(spark, data_dir)
-    return S.sale_detail_rows(read_table(spark, data_dir, SALES), pat, day)
+def day_rows(spark: SparkSession, data_dir: str, day: str, words: DataFrame) -> DataFrame:
+    return S.sale_detail_rows(read_table(spark, data_dir, SALES), words, day)
 
 
 def tokenize_sku_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    pat = pattern(spark, data_dir)
-    return read_table(spark, data_dir, "sku_dim").select(
-        "sku_id", tokenize("sku_name", pat).alias("tokens"))
+    names = read_table(spark, data_dir, "sku_dim").select("sku_id", "sku_name")
+    return with_tokens(names, "sku_name", custom_words(spark, data_dir)).drop("sku_name")
 
 
 def keyword_match(spark: SparkSession, data_dir: str, day: str = DAY,
                   keyword: str = KEYWORD) -> DataFrame:
-    pat = pattern(spark, data_dir)
-    wanted = keyword_tokens(spark, keyword, pat)
-    return S.keyword_hits(day_rows(spark, data_dir, day, pat), wanted).select(*S.SALE_DETAIL_COLUMNS)
+    words = custom_words(spark, data_dir)
+    wanted = keyword_tokens(spark, keyword, words)
+    return S.keyword_hits(day_rows(spark, data_dir, day, words), wanted).select(*S.SALE_DETAIL_COLUMNS)
 
 
 def rank_by_relevance(spark: SparkSession, data_dir: str, day: str = DAY,
                       keyword: str = KEYWORD) -> DataFrame:
-    pat = pattern(spark, data_dir)
-    wanted = keyword_tokens(spark, keyword, pat)
-    return S.rank_by_relevance(spark, day_rows(spark, data_dir, day, pat), wanted)
+    words = custom_words(spark, data_dir)
+    wanted = keyword_tokens(spark, keyword, words)
+    return S.rank_by_relevance(spark, day_rows(spark, data_dir, day, words), wanted)
 
 
 def terms_facet(spark: SparkSession, data_dir: str, day: str = DAY, keyword: str = KEYWORD,
                 field: str = "sku_category3_name", size: int = 10) -> DataFrame:
-    pat = pattern(spark, data_dir)
-    wanted = keyword_tokens(spark, keyword, pat)
-    return S.terms_facet(S.keyword_hits(day_rows(spark, data_dir, day, pat), wanted), field, size)
+    words = custom_words(spark, data_dir)
+    wanted = keyword_tokens(spark, keyword, words)
+    return S.terms_facet(S.keyword_hits(day_rows(spark, data_dir, day, words), wanted), field, size)
 
 
 def hit_breakdown_share(spark: SparkSession, data_dir: str, day: str = DAY,
                         keyword: str = KEYWORD) -> DataFrame:
-    pat = pattern(spark, data_dir)
-    wanted = keyword_tokens(spark, keyword, pat)
-    hits = S.keyword_hits(day_rows(spark, data_dir, day, pat), wanted)
+    words = custom_words(spark, data_dir)
+    wanted = keyword_tokens(spark, keyword, words)
+    hits = S.keyword_hits(day_rows(spark, data_dir, day, words), wanted)
     return S.breakdown_share(S.breakdown_counts(hits))
 
 
 def sale_detail_search(spark: SparkSession, data_dir: str, day: str = DAY,
                        keyword: str = KEYWORD, page: int = 1, size: int = 20) -> DataFrame:
     """The full search answer: total, breakdowns and one page of hits."""
-    pat = pattern(spark, data_dir)
-    wanted = keyword_tokens(spark, keyword, pat)
-    return S.sale_detail_search(spark, day_rows(spark, data_dir, day, pat), wanted, page, size)
+    words = custom_words(spark, data_dir)
+    wanted = keyword_tokens(spark, keyword, words)
+    return S.sale_detail_search(spark, day_rows(spark, data_dir, day, words), wanted, page, size)
 
 
-def _name_groups(spark: SparkSession, data_dir: str, pat: str) -> DataFrame:
+def _name_groups(spark: SparkSession, data_dir: str, words: DataFrame) -> DataFrame:
     """Sale rows collapsed to (dt, sku_name): rows and exact amount.  All rows with
     one name share its tokens, so names are tokenized once per day."""
     sales = read_table(spark, data_dir, SALES)
-    return (sales.groupBy("dt", "sku_name")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("order_amount").alias("amount"))
-            .withColumn("tokens", tokenize("sku_name", pat)))
+    names = sales.groupBy("dt", "sku_name").agg(F.count(F.lit(1)).alias("rows"), F.sum("order_amount").alias("amount"))
+    return with_tokens(names, "sku_name", words)
 
 
 def keyword_hits_by_day(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
-    pat = pattern(spark, data_dir)
-    wanted = keyword_tokens(spark, keyword, pat)
+    words = custom_words(spark, data_dir)
+    wanted = keyword_tokens(spark, keyword, words)
     hit = contains_all("tokens", wanted)
-    return (_name_groups(spark, data_dir, pat).groupBy("dt")
+    return (_name_groups(spark, data_dir, words).groupBy("dt")
             .agg(F.coalesce(F.sum(F.when(hit, F.col("rows"))), F.lit(0)).cast("bigint").alias("hits"),
                  F.coalesce(F.sum(F.when(hit, F.col("amount"))).cast("double"),
                             F.lit(0.0)).alias("amount")))
@@ -102,14 +98,14 @@ def dictionary_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     Names and words are both exploded to their distinct tokens and joined on the
     token; a (word, name) pair is a hit when it matched every token of the word.
     """
-    pat = pattern(spark, data_dir)
-    words = (read_table(spark, data_dir, DICTIONARY).select("word")
-             .withColumn("wt", F.array_distinct(tokenize("word", pat)))
-             .where(F.size("wt") > 0)
-             .select("word", F.size("wt").alias("n_tokens"), F.explode("wt").alias("token")))
-    names = _name_groups(spark, data_dir, pat)
+    words = custom_words(spark, data_dir)
+    searched = (with_tokens(read_table(spark, data_dir, DICTIONARY).select("word"), "word", words)
+                .withColumn("wt", F.array_distinct("tokens"))
+                .where(F.size("wt") > 0)
+                .select("word", F.size("wt").alias("n_tokens"), F.explode("wt").alias("token")))
+    names = _name_groups(spark, data_dir, words)
     name_tokens = names.select("dt", "sku_name", F.explode(F.array_distinct("tokens")).alias("token"))
-    matched = (name_tokens.join(words, "token")
+    matched = (name_tokens.join(searched, "token")
                .groupBy("word", "n_tokens", "dt", "sku_name").agg(F.count(F.lit(1)).alias("m"))
                .where(F.col("m") == F.col("n_tokens")))
     return (matched.join(names.select("dt", "sku_name", "rows", "amount"), ["dt", "sku_name"])

@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from shopstream.functions.jsonvalues import with_parsed
-from shopstream.functions.text import token_pattern, tokenize
+from shopstream.functions.text import dictionary_words, with_tokens
 from shopstream.operators import orders as O
 from shopstream.operators import sales as S
 from shopstream.plans import activity, jobs
@@ -40,7 +40,8 @@ def test_numbers_end_with_the_text(spark):
 def test_large_dictionaries_match_longest_words_first(spark):
     words = [f"word {i}" for i in range(25_000)] + ["红茶", "红"]
     names = spark.createDataFrame([("Word 24999 红茶 红 x1",)], "n string")
-    assert names.select(tokenize("n", token_pattern(words))).first()[0] == ["word 24999", "红茶", "红", "x1"]
+    table = dictionary_words(spark.createDataFrame([(w,) for w in words], "word string"))
+    assert with_tokens(names, "n", table).first().tokens == ["word 24999", "红茶", "红", "x1"]
 
 
 def test_heavy_days_are_written_by_several_tasks(spark, scratch):

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from shopstream.functions.masking import mask_name, mask_phone
-from shopstream.functions.text import contains_all, token_pattern, tokenize
+from shopstream.functions.text import contains_all, dictionary_words, with_tokens
 from shopstream.functions.time import day_of_ms, hour_of_ms, minute_of_ms, previous_day
 from shopstream.operators.collector import stamp_and_route
 from shopstream.operators.launches import decode_launch_values
@@ -50,9 +50,9 @@ def test_mask_phone(spark):
 
 
 def _tokens(spark, names, dictionary=()):
-    pattern = token_pattern([w.lower() for w in dictionary])
-    df = spark.createDataFrame([(n,) for n in names], "n string")
-    return [list(r[0]) for r in df.select(tokenize("n", pattern)).collect()]
+    words = dictionary_words(spark.createDataFrame([(w,) for w in dictionary], "word string"))
+    df = spark.createDataFrame(list(enumerate(names)), "i int, n string")
+    return [list(r.tokens) for r in sorted(with_tokens(df, "n", words).collect(), key=lambda r: r.i)]
 
 
 def test_tokenize_with_and_without_dictionary(spark):

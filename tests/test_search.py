@@ -7,7 +7,7 @@ import math
 import regex
 from pyspark.sql import functions as F
 
-from shopstream.functions.text import dictionary_words, token_pattern, tokenize
+from shopstream.functions.text import dictionary_words, with_tokens
 from shopstream.operators import sales as S
 from shopstream.plans import jobs, search
 from shopstream.sources.tables import read_table
@@ -42,19 +42,29 @@ def scan_tokens(name, words):
 
 
 def test_tokens_follow_the_scanning_rule(spark, sf001):
-    words = dictionary_words(read_table(spark, sf001, "dict_words"))
+    words = [r.word for r in dictionary_words(read_table(spark, sf001, "dict_words")).collect()]
     got = {r.sku_id: list(r.tokens) for r in search.tokenize_sku_names(spark, sf001).collect()}
     names = {r.sku_id: r.sku_name for r in read_table(spark, sf001, "sku_dim").collect()}
     assert got == {k: scan_tokens(v, words) for k, v in names.items()}
 
 
 def test_sale_names_tokens_follow_the_scanning_rule(spark, odd):
-    words = dictionary_words(read_table(spark, odd, "dict_words"))
-    pattern = token_pattern(words)
-    rows = read_table(spark, odd, "sale_daycount").select(
-        "sku_name", tokenize("sku_name", pattern).alias("t")).distinct().collect()
-    for r in rows:
-        assert list(r.t) == scan_tokens(r.sku_name, words), r.sku_name
+    table = dictionary_words(read_table(spark, odd, "dict_words"))
+    words = [r.word for r in table.collect()]
+    sales = read_table(spark, odd, "sale_daycount")
+    assert with_tokens(sales, "sku_name", table).count() == sales.count()
+    for r in with_tokens(sales.select("sku_name"), "sku_name", table).distinct().collect():
+        assert list(r.tokens) == scan_tokens(r.sku_name, words), r.sku_name
+
+
+def test_overlapping_words_symbols_and_repeats(spark):
+    words = ["a.b", "b c", "c++", "红茶", "茶杯子", "a", "\\e", "|", "x" * 40]
+    names = ["A.B C++ c++", "a.b c", "axb a.b", "红茶杯子", "茶杯", "\\E|\\q", "x" * 81, "红茶" * 3, "c+", "", None, "A.B C++ c++"]
+    table = dictionary_words(spark.createDataFrame([(w,) for w in [*words, "", None, "C++"]], "word string"))
+    rows = spark.createDataFrame(list(enumerate(names)), "i int, name string")
+    for known, listed in ((table, words), (table.limit(0), [])):
+        got = {r.i: list(r.tokens) for r in with_tokens(rows, "name", known).collect()}
+        assert got == {i: scan_tokens(n, listed) for i, n in enumerate(names)}
 
 
 def test_bm25_matches_brute_force(spark):
@@ -67,8 +77,7 @@ def test_bm25_matches_brute_force(spark):
             for i, n in enumerate(names)]
     df = spark.createDataFrame(rows, "user_id string, sku_id string, user_gender string, "
                                      "user_age string, sku_name string, order_amount double, dt string")
-    pattern = token_pattern(["耳机"])
-    docs = df.withColumn("tokens", tokenize("sku_name", pattern))
+    docs = with_tokens(df, "sku_name", spark.createDataFrame([("耳机",)], "word string"))
     wanted = ["zentra", "耳机"]
     got = [(r["rank"], r.score, r.user_id) for r in S.rank_by_relevance(spark, docs, wanted).collect()]
     toks = [scan_tokens(n, ["耳机"]) for n in names]
