@@ -117,6 +117,9 @@ def test_search_answer_and_empty_keyword(spark, sf001):
                                        page=1, size=3).first()
     hits = search.keyword_match(spark, sf001, day="2025-06-13", keyword="Zentra 耳机").count()
     assert answer.total == hits and len(answer.details) == min(3, hits)
+    ranked = search.rank_by_relevance(spark, sf001, day="2025-06-13", keyword="Zentra 耳机").orderBy("rank").collect()
+    second = search.sale_detail_search(spark, sf001, day="2025-06-13", keyword="Zentra 耳机", page=2, size=3).first()
+    assert [(d.user_id, d.sku_id) for d in [*answer.details, *second.details]] == [(r.user_id, r.sku_id) for r in ranked[:6]]
     far = search.sale_detail_search(spark, sf001, day="2025-06-13", keyword="Zentra 耳机",
                                     page=1000, size=3).first()
     assert far.total == hits and far.details == []
