@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import launches as L
 from shopstream.operators import metrics as M
 from shopstream.operators import orders as O
-from shopstream.plans.activity import FIRST_LAUNCH_CTE, daily_active_rows, launches
+from shopstream.plans.activity import FIRST_LAUNCH_CTE, daily_active_rows, deliveries, launches
 from shopstream.plans.orders import ORDERS_CTE, entries, orders
 from shopstream.sources.tables import LAUNCH_TOPIC, read_table
 
@@ -24,7 +24,7 @@ MOMENT = dt.datetime(2025, 6, 15, 14, 30, tzinfo=dt.timezone.utc)
 
 
 def realtime_total(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
-    lau = launches(spark, data_dir)
+    lau = deliveries(spark, data_dir)
     return M.realtime_total(L.first_launch(lau), lau, orders(spark, data_dir), day)
 
 
@@ -56,10 +56,10 @@ def realtime_hour_json(spark: SparkSession, data_dir: str, day: str = DAY) -> Da
 def day_over_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """dau, launches, new_devices, new_users and order_amount per day with the change
     from the calendar day before."""
-    lau = launches(spark, data_dir)
+    lau = deliveries(spark, data_dir)
     daily = M.stack_daily_metrics({
         "dau": L.dau_by_day(L.first_launch(lau)),
-        "launches": L.launch_count_by_day(lau),
+        "launches": L.launch_count_by_day(launches(spark, data_dir)),
         "new_devices": L.new_devices_by_day(lau).select("log_date", "new_devices"),
         "new_users": L.new_users_by_day(lau),
         "order_amount": O.order_amount_by_day(orders(spark, data_dir)).select("create_date", "amount"),

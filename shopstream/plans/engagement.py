@@ -23,6 +23,14 @@ def actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.parse_actions(read_table(spark, data_dir, ACTION_TOPIC))
 
 
+def action_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed action records of the whole event topic, repeated deliveries included.
+
+    For answers that repeats can't change: the topic's text stays out of the shuffle.
+    """
+    return A.accepted_actions(spread(read_table(spark, data_dir, ACTION_TOPIC)))
+
+
 def parse_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions(spark, data_dir)
 
@@ -66,11 +74,11 @@ def device_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_abuse_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.abuse_windows(actions(spark, data_dir))
+    return A.abuse_windows(action_deliveries(spark, data_dir))
 
 
 def click_suppressed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.click_suppressed_windows(actions(spark, data_dir))
+    return A.click_suppressed_windows(action_deliveries(spark, data_dir))
 
 
 def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shopstream.operators import sales as S
 from shopstream.operators import search_index as I
 from shopstream.plans import search
 from shopstream.plans.activity import deliveries
-from shopstream.plans.engagement import actions
+from shopstream.plans.engagement import action_deliveries
 from shopstream.session import work_dir
 from shopstream.sources.tables import ACTION_TOPIC, LAUNCH_TOPIC, read_table, table_path
 from shopstream.sources.topics import read_changelog, read_log_posts, read_topic
@@ -149,13 +149,13 @@ def coupon_alert_backfill(spark: SparkSession, data_dir: str, first_day: str = B
                           last_day: str = BACKFILL_LAST_DAY) -> DataFrame:
     """Recompute alerts of chosen days in batch, upsert them, and read them back."""
     wd = work_dir(spark, "coupon_alert_backfill")
-    return AJ.backfill_alerts(spark, actions(spark, data_dir), f"{wd}/alerts", first_day,
+    return AJ.backfill_alerts(spark, action_deliveries(spark, data_dir), f"{wd}/alerts", first_day,
                               last_day, f"{wd}/staging")
 
 
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alert summary over the alerts of the whole event topic (batch)."""
-    return A.alerts_by_day(A.coupon_alerts(actions(spark, data_dir)))
+    return A.alerts_by_day(A.coupon_alerts(action_deliveries(spark, data_dir)))
 
 
 def alert_emission_latency(spark: SparkSession, data_dir: str) -> DataFrame:

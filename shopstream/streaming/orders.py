@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators import orders as O
-from shopstream.session import apply_job_settings
+from shopstream.session import apply_job_settings, state_on_disk
 from shopstream.sources import sinks
 
 POSITION_FIELDS = [
@@ -148,10 +148,11 @@ def order_job(spark: SparkSession, changelog_stream: DataFrame, table: str, chec
         finally:
             changed.unpersist()
 
-    orders_query = (latest_images(inserts).writeStream.outputMode("update")
-                    .foreachBatch(process)
-                    .option("checkpointLocation", f"{checkpoint}/orders")
-                    .trigger(**trig).start())
+    with state_on_disk(spark):  # it holds every order ever inserted
+        orders_query = (latest_images(inserts).writeStream.outputMode("update")
+                        .foreachBatch(process)
+                        .option("checkpointLocation", f"{checkpoint}/orders")
+                        .trigger(**trig).start())
     return [rejects_query, orders_query]
 
 

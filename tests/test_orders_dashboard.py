@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shopstream.functions.time import day_of_ms, hour_of_ms
 from shopstream.operators import launches as L
 from shopstream.operators import metrics as M
 from shopstream.operators import orders as O
+from shopstream.plans import dashboard, engagement
 from shopstream.sources.tables import BINLOG_SCHEMA
 
 T0 = dt.datetime(2024, 1, 15, 9, 0, 0)
@@ -134,3 +136,10 @@ def test_day_over_day(spark):
     assert got[("dau", "2024-01-02")] == (10.0, 50.0)
     assert got[("dau", "2024-01-04")] == (None, None)
     assert got[("x", "2024-01-03")] == (0.0, None)
+
+
+def test_answers_that_repeats_cannot_change_keep_topic_text_out_of_shuffles(spark, sf0001):
+    for query in (engagement.click_suppressed_windows, dashboard.realtime_total):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(value#", plan), query.__name__
+    assert re.search(r"hashpartitioning\(value#", engagement.actions(spark, sf0001)._jdf.queryExecution().executedPlan().toString())
