@@ -67,3 +67,16 @@ def test_repeated_deliveries_are_counted_by_arrival_day(spark):
     got = D.duplicate_deliveries(launches, launches.where(F.col("value") == "y")).orderBy("topic", "arrival_day").collect()
     assert [(r.topic, str(r.arrival_day), r.deliveries, r.distinct_values, r.repeated) for r in got] == [
         ("event", "2025-06-15", 1, 1, 0), ("start", "2025-06-15", 3, 2, 1), ("start", "2025-06-16", 1, 1, 0)]
+
+
+def test_most_used_items_break_ties_by_id(spark):
+    actions = spark.createDataFrame([(i,) for i in ["7", "7", "12", "12", "3", None, None, None]], "item_id string")
+    assert list(map(tuple, A.heavy_hitter_items(actions, 2).orderBy("rank").collect())) == [(1, "12", 2), (2, "7", 2)]
+
+
+def test_lag_counts_accepted_deliveries_over_each_limit(spark):
+    ts = int(NOON.timestamp() * 1000)
+    rows = [("start", "2025-06-15", NOON + dt.timedelta(seconds=s), ts, reason) for s, reason in
+            [(0, None), (60, None), (61, None), (3601, None), (9999, "no_ts")]]
+    decoded = spark.createDataFrame(rows, "topic string, log_date string, arrived_at timestamp, ts long, reason string")
+    assert list(map(tuple, D.arrival_lag_by_day(decoded).collect())) == [("start", "2025-06-15", 4, 2, 1, 3_601_000)]
