@@ -102,10 +102,10 @@ class PhraseTrie:
 
 
 def _languages(batch: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
-    """The languages of a batch, and a hash of each text's language."""
+    """The languages of a batch, and the salt that each text's language gives its words."""
     coded = pc.fill_null(batch.column("lang").cast(pa.string()), "und").dictionary_encode()
     names = coded.dictionary.to_pylist()
-    return [names[i] for i in coded.indices.to_pylist()], _word_ids(names)[coded.indices.to_numpy()]
+    return [names[i] for i in coded.indices.to_pylist()], _salts(names)[coded.indices.to_numpy()]
 
 
 def _word_ids(words: list[str]) -> np.ndarray:
@@ -114,6 +114,11 @@ def _word_ids(words: list[str]) -> np.ndarray:
     return text_hashes(np.frombuffer(b"".join(raw), np.uint8), ends - [len(w) for w in raw], ends) if raw else np.zeros(0, np.uint64)
 
 
+def _salts(languages: list[str]) -> np.ndarray:
+    """Mixed once more than words are, so that "fr" in English is not "en" in French."""
+    return mix(_word_ids(languages))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``lang``, ``word`` and ``n`` of all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +144,7 @@ def with_ids(words: DataFrame) -> DataFrame:
     """``words`` with ``w``, the id of a word in its language."""
     @F.pandas_udf("long")
     def ids(lang: pd.Series, word: pd.Series) -> pd.Series:
-        return pd.Series(mix(_word_ids(word.tolist()) + _word_ids(lang.tolist())).view(np.int64))
+        return pd.Series(mix(_word_ids(word.tolist()) + _salts(lang.tolist())).view(np.int64))
 
     return words.withColumn("w", ids("lang", "word"))
 

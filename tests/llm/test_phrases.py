@@ -51,6 +51,15 @@ def test_equals_brute_force(spark, scratch, monkeypatch):
     assert sorted(map(tuple, found)) == want
 
 
+def test_words_that_name_languages(spark, scratch):
+    texts = [("en", "the fr word"), ("fr", "le en mot"), ("en", "the en word"), ("fr", "le fr mot")]
+    rows = [pair for n, pair in enumerate(texts, 11) for _ in range(n)]
+    table = [(i, text, lang, "s", None, "clash", 7) for i, (lang, text) in enumerate(rows)]
+    spark.createDataFrame(table, SCHEMA).write.parquet(f"{scratch}/t.parquet")
+    found = phrases.fixed_phrases(spark.read.parquet(f"{scratch}/t.parquet")).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 10, 2000)
+
+
 def test_tables_burst_and_leave_as_runs(monkeypatch):
     monkeypatch.setattr(phrases, "BURST", 8)
     ids = np.random.default_rng(1).integers(0, 60, (5000, 2), dtype=np.uint64)
