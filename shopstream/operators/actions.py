@@ -8,9 +8,10 @@ Coupon abuse is judged over sliding windows ``[end - 5 min, end)`` whose end is
 a multiple of 5 seconds.  Every action lies in 60 windows.  Rather than copying
 each action 60 times, actions are first aggregated into 5-second panes per
 device (sets of coupon accounts and items, action types, a click flag, a
-count), and only the pane summaries are expanded to the windows that contain
-them.  Windows are keyed by (device, window end), so a device that produces a
-large share of all actions still spreads over many tasks.
+count).  The panes that the windows of one 5-minute stretch need are then
+collected in one row, and each window is merged from that row, so only this
+row and no window is shuffled.  A device that produces a large share of all
+actions still spreads over many tasks, as each stretch is a group of its own.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from shopstream.functions.jsonvalues import (integer_field, non_empty,
                                              string_field, text_field, with_parsed)
 from shopstream.functions.time import day_of_ms, hour_of_ms, minute_of_ms
-from shopstream.session import checkpoint_root
 
 # Wire field name -> column name of an action record.  The key fields must be
 # non-empty JSON strings; the others are kept as given, numbers as their digits.
@@ -170,8 +170,28 @@ def device_panes(actions: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
                  F.count(F.lit(1)).alias("actions")))
 
 
+def panes_by_window(panes: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                    min_accounts: int = 0) -> DataFrame:
+    """``mid``, ``k`` and the ``panes`` of every window ``[k * slide - window, k * slide)`` that holds one.
+
+    A pane goes to the stretches of its windows, which are two at most.  Stretches with fewer
+    than ``min_accounts`` coupon accounts are left out, as are all their windows.
+    """
+    n = _window_parameters(window_ms, slide_ms)
+    stretches = F.sequence(F.floor((F.col("pane") + 1) / F.lit(n)), F.floor(F.col("pane") / F.lit(n)) + 1)
+    grouped = (panes.withColumn("stretch", F.explode(stretches)).groupBy("mid", "stretch")
+               .agg(F.collect_list(F.struct(*[c for c in panes.columns if c != "mid"])).alias("panes")))
+    if min_accounts:
+        grouped = grouped.where(F.size(_merged_set("coupon_uids")) >= min_accounts)
+    first = F.col("stretch") * F.lit(n)
+    held = F.filter("panes", lambda p: (p["pane"] < F.col("k")) & (p["pane"] >= F.col("k") - F.lit(n)))
+    return (grouped.select("mid", "panes", F.explode(F.sequence(first, first + F.lit(n - 1))).alias("k"))
+            .select("mid", "k", held.alias("panes")).where(F.size("panes") > 0))
+
+
 def _merged_set(c: str) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
+    """The sorted distinct entries of the sets ``c`` of all ``panes`` in a row."""
+    return F.sort_array(F.array_distinct(F.flatten(F.col("panes")[c])))
 
 
 def device_windows(actions: DataFrame, window_ms: int = WINDOW_MS,
@@ -189,15 +209,9 @@ def device_windows(actions: DataFrame, window_ms: int = WINDOW_MS,
 def device_windows_of_panes(panes: DataFrame, window_ms: int = WINDOW_MS,
                             slide_ms: int = SLIDE_MS) -> DataFrame:
     """``device_windows`` from pane summaries that were computed elsewhere."""
-    panes_per_window = _window_parameters(window_ms, slide_ms)
-    ends = panes.withColumn(
-        "k", F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(panes_per_window))))
-    windows = (ends.groupBy("mid", "k")
-               .agg(_merged_set("coupon_uids").alias("coupon_uids"),
-                    _merged_set("coupon_items").alias("coupon_items"),
-                    _merged_set("events").alias("events"),
-                    _merged_set("clickers").alias("clickers"),
-                    F.sum("actions").alias("actions")))
+    windows = panes_by_window(panes, window_ms, slide_ms).select(
+        "mid", "k", *[_merged_set(c).alias(c) for c in ("coupon_uids", "coupon_items", "events", "clickers")],
+        F.aggregate(F.col("panes")["actions"], F.lit(0).cast("bigint"), lambda total, n: total + n).alias("actions"))
     end_ms = F.col("k") * F.lit(slide_ms)
     return windows.select(
         "mid", end_ms.alias("end_ms"), F.timestamp_millis(end_ms).alias("window_end"),
@@ -214,39 +228,15 @@ def candidate_windows(panes: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
                       window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Windows with at least ``min_accounts`` coupon accounts, with their clickers.
 
-    Only panes holding a coupon or a click can decide the rule, so only those
-    are expanded to windows; the other panes are joined in later for the few
-    windows that need their item and action-type sets.
+    Their item and action-type sets are there if ``panes`` has these columns.
     """
-    panes_per_window = _window_parameters(window_ms, slide_ms)
-    deciding = panes.where((F.size("coupon_uids") > 0) | (F.size("clickers") > 0))
-    ends = deciding.select(
-        "mid", "coupon_uids", "clickers",
-        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(panes_per_window))).alias("k"))
-    windows = (ends.groupBy("mid", "k")
-               .agg(_merged_set("coupon_uids").alias("coupon_uids"),
-                    _merged_set("clickers").alias("clickers"))
+    sets = [c for c in ("clickers", "coupon_items", "events") if c in panes.columns]
+    windows = (panes_by_window(panes, window_ms, slide_ms, min_accounts)
+               .withColumn("coupon_uids", _merged_set("coupon_uids"))
                .where(F.size("coupon_uids") >= min_accounts))
-    return windows.select("mid", (F.col("k") * F.lit(slide_ms)).alias("end_ms"),
-                          "coupon_uids", "clickers", (F.size("clickers") > 0).alias("browsed"))
-
-
-def window_details(windows: DataFrame, panes: DataFrame, window_ms: int = WINDOW_MS,
-                   slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Adds ``coupon_items`` and ``events`` to (mid, end_ms, ...) windows by joining
-    each window's panes on (mid, pane) and merging their sets.
-
-    The window's own columns ride along as grouping keys, so the windows are
-    not computed a second time for a join back.
-    """
-    panes_per_window = _window_parameters(window_ms, slide_ms)
-    k = F.floor(F.col("end_ms") / F.lit(slide_ms)).cast("bigint")
-    keys = windows.columns
-    covered = windows.select(*keys, F.explode(F.sequence(k - panes_per_window, k - 1)).alias("pane"))
-    return (covered.join(panes.select("mid", "pane", "coupon_items", "events"), ["mid", "pane"])
-            .groupBy(*keys)
-            .agg(_merged_set("coupon_items").alias("coupon_items"),
-                 _merged_set("events").alias("events")))
+    return windows.select("mid", (F.col("k") * F.lit(slide_ms)).alias("end_ms"), "coupon_uids",
+                          *[_merged_set(c).alias(c) for c in sets],
+                          (F.size(F.flatten(F.col("panes")["clickers"])) > 0).alias("browsed"))
 
 
 def coupon_abuse_windows(windows: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS) -> DataFrame:
@@ -256,45 +246,25 @@ def coupon_abuse_windows(windows: DataFrame, min_accounts: int = MIN_COUPON_ACCO
             .select("mid", "window_end", "coupon_uids", "coupon_items", "events"))
 
 
-def materialized_panes(actions: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Pane summaries written once to the checkpoint folder.
-
-    The rule and the window details read the panes in two branches that need
-    different columns, so Spark cannot reuse one exchange for both; without
-    this the topic would be decoded and aggregated twice.
-    """
-    checkpoint_root(actions.sparkSession)
-    return device_panes(actions, slide_ms).checkpoint(eager=True)
-
-
 def abuse_windows(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """``coupon_abuse_windows`` straight from actions, expanding only deciding panes."""
-    panes = materialized_panes(actions, slide_ms)
+    """``coupon_abuse_windows`` straight from actions, merging only windows that may qualify."""
+    panes = device_panes(actions, slide_ms).drop("actions")
     qualifying = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(~F.col("browsed"))
-    detailed = window_details(qualifying, panes, window_ms, slide_ms)
-    return detailed.select("mid", F.timestamp_millis("end_ms").alias("window_end"), "coupon_uids",
-                           "coupon_items", "events")
+    return qualifying.select("mid", F.timestamp_millis("end_ms").alias("window_end"), "coupon_uids",
+                             "coupon_items", "events")
 
 
 def click_suppressed_windows(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
                              window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Windows with enough coupon accounts that an item click suppressed, with clickers."""
-    panes = device_panes(actions, slide_ms)
+    panes = (device_panes(actions.where(F.col("event_id").isin(COUPON, CLICK_ITEM)), slide_ms)
+             .select("mid", "pane", "coupon_uids", "clickers"))
     suppressed = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(F.col("browsed"))
     return suppressed.select("mid", F.timestamp_millis("end_ms").alias("window_end"),
                              "coupon_uids", "clickers")
 
 
-def latest_per_minute(qualifying: DataFrame) -> DataFrame:
-    """Per device and UTC minute of the window end, the qualifying window with the
-    latest end (keeps ``mid``, ``end_ms``, ``coupon_uids``)."""
-    minute = F.floor(F.col("end_ms") / F.lit(60_000)).cast("bigint")
-    latest = F.max_by(F.struct("end_ms", "coupon_uids"), F.col("end_ms"))
-    return (qualifying.groupBy("mid", minute.alias("minute")).agg(latest.alias("w"))
-            .select("mid", F.col("w.end_ms").alias("end_ms"), F.col("w.coupon_uids").alias("coupon_uids")))
-
-
 def alert_documents(windows: DataFrame) -> DataFrame:
     """Alert documents from detailed windows: ``id`` (mid + '_' + yyyy-MM-dd HH:mm of
     the end), ``mid``, ``uids``, ``item_ids``, ``events``, ``ts`` (end in epoch ms)."""
@@ -316,24 +286,18 @@ def throttle_alerts(qualifying: DataFrame) -> DataFrame:
 
 def coupon_alerts(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                  minutes: DataFrame | None = None, materialize: bool = True) -> DataFrame:
-    """Alert documents from actions: the rule is decided on coupon and click panes,
-    the per-minute throttle keeps the latest qualifying window, and only the
-    surviving windows are completed with their item and action-type sets.
+                  minutes: DataFrame | None = None) -> DataFrame:
+    """Alert documents from actions: windows that qualify, throttled to the latest per minute.
 
     ``minutes`` (mid, minute) restricts the result to those device-minutes.
-    ``materialize=False`` leaves reuse of the panes to the caller (a
-    micro-batch persists its own inputs).
     """
-    panes = (materialized_panes(actions, slide_ms) if materialize
-             else device_panes(actions, slide_ms))
+    panes = device_panes(actions, slide_ms).drop("actions")
     qualifying = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(~F.col("browsed"))
     if minutes is not None:
         minute = F.floor(F.col("end_ms") / F.lit(60_000)).cast("bigint")
         qualifying = qualifying.withColumn("minute", minute).join(minutes, ["mid", "minute"],
                                                                   "left_semi").drop("minute")
-    surviving = latest_per_minute(qualifying)
-    return alert_documents(window_details(surviving, panes, window_ms, slide_ms))
+    return throttle_alerts(qualifying)
 
 
 def alerts_by_day(alerts: DataFrame) -> DataFrame:

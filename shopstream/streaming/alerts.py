@@ -97,10 +97,8 @@ def relevant_actions(store: DataFrame, keys: DataFrame, window_ms: int = A.WINDO
 
 def recompute_alerts(relevant: DataFrame, keys: DataFrame, window_ms: int = A.WINDOW_MS,
                      slide_ms: int = A.SLIDE_MS) -> DataFrame:
-    """Alerts of the touched (mid, minute) keys from their relevant actions (which the
-    caller persists: the rule and the window details both read them)."""
-    return A.coupon_alerts(relevant, window_ms=window_ms, slide_ms=slide_ms, minutes=keys,
-                           materialize=False)
+    """Alerts of the touched (mid, minute) keys from their relevant actions."""
+    return A.coupon_alerts(relevant, window_ms=window_ms, slide_ms=slide_ms, minutes=keys)
 
 
 def read_store(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:

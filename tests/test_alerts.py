@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -120,6 +121,16 @@ def test_rule_windows_equal_brute_force(spark):
     assert alerts == {(mid, end): v for (mid, _), (end, v) in expected.items()}
 
 
+SHUFFLED_ONCE = [A.device_windows]
+
+
+@pytest.mark.parametrize("query", SHUFFLED_ONCE, ids=lambda q: q.__name__)
+def test_windows_are_not_shuffled_or_joined(spark, query):
+    """Every action lies in 60 windows, so a shuffle or a broadcast of windows outgrows the cluster."""
+    plan = query(_actions(spark, _coupons(("u1", 1), ("u2", 11), ("u3", 21))))._jdf.queryExecution().executedPlan().toString()
+    assert "stretch#" in plan and not re.search(r"hashpartitioning\(mid#\d+, k#|Join", plan)
+
+
 def test_devices_are_ranked_by_days_and_runs_of_minutes(spark):
     midnight = BASE_MS + 14 * 3_600_000
     minutes = {"night": [-2, -1, 0, 1, 5], "long": [10, 11, 12, 13, 14], "twin": [20, 21, 22, 23, 24], "once": [7], "apart": [-100, 100]}
