@@ -29,7 +29,8 @@ def test_each_stage_decides_and_clean_documents_stay(spark, scratch):
     assert set(range(20)) <= left["near copies"].keys() and len({20, 21, 22} & left["near copies"].keys()) == 1
     end = left["shared strings"]
     assert [end[i] for i in range(20)] == clean
-    assert shared not in end[23] and shared not in end[24] and len(end[23]) > 200
+    assert (shared in end[23]) + (shared in end[24]) == 1  # the first copy stays
+    assert len(end[23]) > 200 and len(end[24]) > 200
     assert {r.doc_id for r in docs.collect()} == end.keys()
 
 
