@@ -121,7 +121,7 @@ def test_rule_windows_equal_brute_force(spark):
     assert alerts == {(mid, end): v for (mid, _), (end, v) in expected.items()}
 
 
-SHUFFLED_ONCE = [A.device_windows, A.click_suppressed_windows, A.abuse_windows]
+SHUFFLED_ONCE = [A.device_windows, A.click_suppressed_windows, A.abuse_windows, A.coupon_alerts]
 
 
 @pytest.mark.parametrize("query", SHUFFLED_ONCE, ids=lambda q: q.__name__)
