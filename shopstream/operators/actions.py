@@ -329,8 +329,7 @@ def first_arrivals(topic: DataFrame) -> DataFrame:
 
 def alert_emission_latency(alerts: DataFrame, actions: DataFrame,
                            min_accounts: int = MIN_COUPON_ACCOUNTS,
-                           trigger_ms: int = SLIDE_MS, window_ms: int = WINDOW_MS,
-                           slide_ms: int = SLIDE_MS) -> DataFrame:
+                           trigger_ms: int = SLIDE_MS, window_ms: int = WINDOW_MS) -> DataFrame:
     """When each alert could first be written, against a ``trigger_ms`` trigger.
 
     An alert's window qualifies once coupon actions of ``min_accounts`` of its
@@ -340,20 +339,19 @@ def alert_emission_latency(alerts: DataFrame, actions: DataFrame,
     spent waiting for that trigger and ``after_window_ms`` the time from the
     window end to emission (negative arrivals before the end shorten it).
 
-    Alerts are matched to actions through their 5-second panes with an
-    equi-join on (mid, pane), never with a range condition over a whole device.
+    Alerts are matched to actions by device and 5-minute period.  A window reaches
+    into two periods at most, so few copies of an alert are made, even where the
+    alerts are broadcast.
     """
-    panes_per_window = _window_parameters(window_ms, slide_ms)
-    alert_panes = alerts.select(
+    period = F.floor(F.col("ts") / F.lit(window_ms)).cast("bigint")
+    alert_periods = alerts.select(
         "id", "mid", "uids", F.col("ts").alias("end_ms"),
-        F.explode(F.sequence(F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") - panes_per_window,
-                             F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint") - 1))
-        .alias("pane"))
+        F.explode(F.sequence(period - 1, F.floor((F.col("ts") - 1) / F.lit(window_ms)).cast("bigint"))).alias("period"))
     coupons = (actions.where(F.col("event_id") == COUPON)
-               .select("mid", "uid", "ts", "arrived_ms",
-                       F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint").alias("pane")))
-    matched = (alert_panes.join(coupons, ["mid", "pane"])
-               .where(F.array_contains("uids", F.col("uid"))))
+               .select("mid", "uid", "ts", "arrived_ms", period.alias("period")))
+    matched = (alert_periods.join(coupons, ["mid", "period"])
+               .where((F.col("ts") >= F.col("end_ms") - F.lit(window_ms)) & (F.col("ts") < F.col("end_ms"))
+                      & F.array_contains("uids", F.col("uid"))))
     per_account = (matched.groupBy("id", "mid", "end_ms", "uid")
                    .agg(F.min("arrived_ms").alias("first_ms")))
     ready = (per_account.groupBy("id", "mid", "end_ms")

@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.operators import actions as A
 
@@ -131,6 +132,19 @@ def test_windows_are_not_shuffled_or_joined(spark, query):
     assert "stretch#" in plan and not re.search(r"hashpartitioning\(mid#\d+, k#|Join", plan)
 
 
+def test_alerts_are_written_at_the_trigger_after_the_third_arrival(spark):
+    events = _coupons(("u1", 1), ("u2", 11), ("u3", 21), ("u1", 31), ("u3", 400))
+    arrivals = {1: 2_000, 11: 70_001, 21: 30_000, 31: 500, 400: 0}
+    late = F.create_map(*[F.lit(BASE_MS + x) for sec, ms in arrivals.items() for x in (sec * 1000, ms)])
+    acts = _actions(spark, events).withColumn("arrived_ms", F.lit(BASE_MS) + late[F.col("ts")])
+    found = A.alert_emission_latency(A.coupon_alerts(acts), acts)
+    assert not re.search(r"Join \[mid#\d+, pane#", found._jdf.queryExecution().executedPlan().toString())
+    rows = found.orderBy("ts").collect()
+    assert [_clock(r.ts) for r in rows] == [*CASES[0][3][:-1], "10:05:10"]
+    assert {r.trigger_wait_ms for r in rows} == {4_999}
+    assert [r.after_window_ms for r in rows] == [BASE_MS + 75_000 - r.ts for r in rows]
+
+
 def test_devices_are_ranked_by_days_and_runs_of_minutes(spark):
     midnight = BASE_MS + 14 * 3_600_000
     minutes = {"night": [-2, -1, 0, 1, 5], "long": [10, 11, 12, 13, 14], "twin": [20, 21, 22, 23, 24], "once": [7], "apart": [-100, 100]}
