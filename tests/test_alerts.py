@@ -132,6 +132,13 @@ def test_windows_are_not_shuffled_or_joined(spark, query):
     assert "stretch#" in plan and not re.search(r"hashpartitioning\(mid#\d+, k#|Join", plan)
 
 
+def test_recurrence_joins_no_panes(spark):
+    alerts = A.coupon_alerts(_actions(spark, _coupons(("u1", 1), ("u2", 11), ("u3", 21))))
+    ranked = A.alert_device_recurrence(alerts)
+    assert not re.search(r"Join \[mid#\d+, pane#", ranked._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in ranked.collect()] == [("dev1", 1, 6, 1)]
+
+
 def test_alerts_are_written_at_the_trigger_after_the_third_arrival(spark):
     events = _coupons(("u1", 1), ("u2", 11), ("u3", 21), ("u1", 31), ("u3", 400))
     arrivals = {1: 2_000, 11: 70_001, 21: 30_000, 31: 500, 400: 0}
