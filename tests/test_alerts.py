@@ -143,7 +143,7 @@ def test_alerts_are_written_at_the_trigger_after_the_third_arrival(spark):
     events = _coupons(("u1", 1), ("u2", 11), ("u3", 21), ("u1", 31), ("u3", 400))
     arrivals = {1: 2_000, 11: 70_001, 21: 30_000, 31: 500, 400: 0}
     late = F.create_map(*[F.lit(BASE_MS + x) for sec, ms in arrivals.items() for x in (sec * 1000, ms)])
-    acts = _actions(spark, events).withColumn("arrived_ms", F.lit(BASE_MS) + late[F.col("ts")])
+    acts = _actions(spark, events).withColumn("arrived_ms", late[F.col("ts")])
     found = A.alert_emission_latency(A.coupon_alerts(acts), acts)
     assert not re.search(r"Join \[mid#\d+, pane#", found._jdf.queryExecution().executedPlan().toString())
     rows = found.orderBy("ts").collect()
