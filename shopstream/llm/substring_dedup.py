@@ -126,7 +126,7 @@ def compare_stretches(rows: pd.DataFrame, keep_first: bool = False) -> pd.DataFr
     # A symbol of its own ends each stretch, so no common prefix reaches over its end.
     ends = np.cumsum(counts)
     text = np.insert(names + len(rows), ends, np.arange(len(rows)))
-    order = np.array(suffix_array(text.tolist()), np.int64)
+    order = np.array(suffix_array(text), np.int64)
     blocks_held = (WINDOW - BLOCK + 1) // BLOCK
     padded = np.append(text, np.full(blocks_held, -1))
     alike = np.ones(len(order) - 1, bool)
@@ -169,11 +169,16 @@ def common_runs(kinds: DataFrame, numbered: DataFrame, keep_first: bool, share:
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                running = prefix_hashes(np.frombuffer(row.bytes, np.uint8))
-                at = np.arange(row.windows)
-                yield pd.DataFrame({"hash": span_hashes(running, at, at + WINDOW).view(np.int64), "anchor": row.anchor,
-                                    "content": row.content, "at": at, "doc": row.doc, "place": row.start + at})
+            for low in range(0, len(batch), 1_000):
+                part = batch.iloc[low:low + 1_000]
+                lengths, windows = part["bytes"].map(len).to_numpy(), part["windows"].to_numpy().astype(np.int64)
+                offsets = np.cumsum(lengths) - lengths
+                of, starts = np.repeat(np.arange(len(part)), windows), ranges(offsets, windows)
+                at = starts - offsets[of]
+                running = prefix_hashes(np.frombuffer(b"".join(part["bytes"]), np.uint8))
+                anchor, content, doc, start = (part[c].to_numpy()[of] for c in ("anchor", "content", "doc", "start"))
+                yield pd.DataFrame({"hash": span_hashes(running, starts, starts + WINDOW).view(np.int64), "anchor": anchor,
+                                    "content": content, "at": at, "doc": doc, "place": start + at})
 
     apart = rows.where(parts > 1).mapInPandas(hashes, "hash long, anchor long, content long, at int, doc long, place long")
     twice = apart.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1")

@@ -1,71 +1,26 @@
-"""Suffix arrays by linear grouping, without recursive renaming.
+"""Suffix arrays by prefix doubling.
 
-Suffixes are kept in groups that are in lexicographic order.  From the last group to the first,
-each suffix finds the nearest earlier suffix of a smaller group; that one continues with the
-text of the group at hand, so it moves to the upper end of its own group, the higher the more
-often the text follows.  In the end a group shares its longest Lyndon prefix.  Then, from the
-smallest suffix on, the one before each placed suffix is the least left in its group.
+Each round sorts all suffixes by twice as many symbols as the one before: a suffix is known by
+its rank among the prefixes compared so far and by the rank of the suffix that follows them.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections.abc import Sequence
 
+import numpy as np
 
-def suffix_array(text: list[int]) -> list[int]:
-    """Start positions of all suffixes of ``text`` in lexicographic order."""
-    n = len(text)
-    counts, start, size = Counter(text), {}, {}
-    begins = 0
-    for symbol in sorted(counts):
-        start[symbol], size[begins] = begins, counts[symbol]
-        begins += counts[symbol]
-    group = [start[symbol] for symbol in text]  # a group's number is its first place in the order
-    members: dict[int, list[int]] = defaultdict(list)
-    for i, number in enumerate(group):
-        members[number].append(i)
-    ends_with = {number + length: number for number, length in size.items()}
-    smaller = [-1] * n
-
-    end = n
-    while end:
-        at = ends_with[end]
-        follows: dict[int, int] = {}
-        for i in sorted(members.pop(at)):
-            if group[i] != at:
-                continue  # moved up since it was listed
-            j = i - 1
-            while j >= 0 and group[j] >= at:
-                j = smaller[j]
-            smaller[i] = j
-            if j >= 0:
-                follows[j] = follows.get(j, 0) + 1
-        by_times: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for j, times in follows.items():
-            by_times[times][group[j]].append(j)
-        for times in sorted(by_times, reverse=True):
-            for old, moved in by_times[times].items():
-                left = size[old] - len(moved)
-                if not left:
-                    continue  # the whole group goes on together
-                new, size[old] = old + left, left
-                size[new] = len(moved)
-                ends_with[new + len(moved)], ends_with[new] = new, old
-                for j in moved:
-                    group[j] = new
-                members[new] = moved
-        end = at
-
-    order, free, placed = [0] * n, {}, bytearray(n)
 
-    def place_before(j: int) -> None:
-        while j >= 0 and not placed[j]:
-            number = group[j]
-            spot = free.get(number, number)
-            order[spot], free[number], placed[j] = j, spot + 1, 1
-            j = smaller[j]
-
-    place_before(n - 1)
-    for spot in range(n):
-        place_before(order[spot] - 1)
-    return order
+def suffix_array(text: Sequence[int] | np.ndarray) -> list[int]:
+    """Start positions of all suffixes of ``text`` in lexicographic order."""
+    n, compared = len(text), 1
+    order, rank = np.arange(n), np.unique(np.asarray(text, np.int64), return_inverse=True)[1] + 1
+    ranks = 0
+    while ranks < n:
+        follows = np.zeros(n, np.int64)  # nothing sorts before every symbol
+        follows[:-compared] = rank[compared:]
+        key = rank * (n + 1) + follows
+        order = np.argsort(key, kind="stable")
+        rank[order] = np.cumsum(np.diff(key[order], prepend=-1) > 0)
+        ranks, compared = rank[order[-1]], 2 * compared
+    return order.tolist()
