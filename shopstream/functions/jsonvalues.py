@@ -12,6 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with new ``columns`` that are computed once per row.
+
+    They are produced by a one-element ``inline`` generator.  Filters on them then stay
+    above the generator; without it the optimizer would repeat their expressions in every
+    predicate it pushes down.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
     """Adds ``alias``: the VARIANT of ``text_col`` when the whole text is one JSON
     object, else null.  Each row is parsed once.
@@ -21,22 +31,15 @@ def with_parsed(df: DataFrame, text_col: str, alias: str = "_v") -> DataFrame:
     an array with its own checksum behind it, ``[text,"checksum"]``: whatever follows
     the object then breaks the array or takes the checksum's place, and no text
     can name its own.  The text must also start with ``{`` (JSON white space before it allowed).
-
-    The parse is produced by a one-element ``inline`` generator.  Filters on
-    fields of the parsed value then stay above the generator; without it the
-    optimizer would inline the parse into every predicate it pushes down and
-    parse each row once per referenced field.
     """
-    others = [F.col(c) for c in df.columns if c != text_col]
     text = F.col(text_col)
     checksum = F.sha2(text, 256)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]')))
-    pair = F.struct(text.alias(text_col), checksum.alias("_checksum"), wrapped.alias("_wrapped"))
-    parsed = df.select(*others, F.inline(F.array(pair)))
+    parsed = computed_once(df, {"_checksum": checksum, "_wrapped": wrapped})
     single = F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == F.col("_checksum")
     shaped = text.rlike(r"^[ \t\n\r]*\{")
     value = F.when(single & shaped, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
-    return parsed.withColumn(alias, value).drop("_wrapped", "_checksum")
+    return computed_once(parsed, {alias: value}).drop("_wrapped", "_checksum")
 
 
 def _path(field: str) -> str:

@@ -6,11 +6,11 @@ item ids arrive as JSON numbers or strings and become text.
 
 Coupon abuse is judged over sliding windows ``[end - 5 min, end)`` whose end is
 a multiple of 5 seconds.  Every action lies in 60 windows.  Rather than copying
-each action 60 times, actions are first aggregated into 5-second panes per
-device (sets of coupon accounts and items, action types, a click flag, a
-count).  The panes that the windows of one 5-minute stretch need are then
+each action 60 times, what the windows of one 5-minute stretch need is
 collected in one row, and each window is merged from that row, so only this
-row and no window is shuffled.  A device that produces a large share of all
+row and no window is shuffled.  For the rule these are the distinct facts of
+the actions; for full window summaries, actions are first aggregated into
+5-second panes per device.  A device that produces a large share of all
 actions still spreads over many tasks, as each stretch is a group of its own.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.jsonvalues import (integer_field, non_empty,
+from shopstream.functions.jsonvalues import (computed_once, integer_field, non_empty,
                                              string_field, text_field, with_parsed)
 from shopstream.functions.time import day_of_ms, hour_of_ms, minute_of_ms
 
@@ -48,11 +48,10 @@ MIN_COUPON_ACCOUNTS = 3
 def decode_action_values(topic: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds typed action columns and ``reason`` (null when accepted): ``not_json``,
     ``missing_field`` (mid, uid or eventId not a non-empty string) or ``bad_ts``."""
-    df = with_parsed(topic, value_col)
-    cols = {name: (string_field if wire in KEY_FIELDS else text_field)(F.col("_v"), wire)
-            for wire, name in ACTION_FIELDS}
-    cols["ts"] = integer_field(F.col("_v"), "ts")
-    df = df.withColumns(cols)
+    v = F.col("_v")
+    keys = {name: string_field(v, wire) for wire, name in ACTION_FIELDS if wire in KEY_FIELDS}
+    df = computed_once(with_parsed(topic, value_col), keys | {"ts": integer_field(v, "ts")})
+    df = df.withColumns({name: text_field(v, wire) for wire, name in ACTION_FIELDS if wire not in KEY_FIELDS})
     keys_ok = non_empty(F.col("mid")) & non_empty(F.col("uid")) & non_empty(F.col("event_id"))
     reason = (F.when(F.col("_v").isNull(), F.lit("not_json"))
               .when(~keys_ok, F.lit("missing_field"))
@@ -170,19 +169,19 @@ def device_panes(actions: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
                  F.count(F.lit(1)).alias("actions")))
 
 
-def panes_by_window(panes: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                    min_accounts: int = 0) -> DataFrame:
+def _stretches(n: int) -> Column:
+    """The stretches of ``n`` window ends that the windows of a ``pane`` belong to, two at most."""
+    return F.sequence(F.floor((F.col("pane") + 1) / F.lit(n)), F.floor(F.col("pane") / F.lit(n)) + 1)
+
+
+def panes_by_window(panes: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """``mid``, ``k`` and the ``panes`` of every window ``[k * slide - window, k * slide)`` that holds one.
 
-    A pane goes to the stretches of its windows, which are two at most.  Stretches with fewer
-    than ``min_accounts`` coupon accounts are left out, as are all their windows.
+    A pane goes to the stretches of its windows, which are two at most.
     """
     n = _window_parameters(window_ms, slide_ms)
-    stretches = F.sequence(F.floor((F.col("pane") + 1) / F.lit(n)), F.floor(F.col("pane") / F.lit(n)) + 1)
-    grouped = (panes.withColumn("stretch", F.explode(stretches)).groupBy("mid", "stretch")
+    grouped = (panes.withColumn("stretch", F.explode(_stretches(n))).groupBy("mid", "stretch")
                .agg(F.collect_list(F.struct(*[c for c in panes.columns if c != "mid"])).alias("panes")))
-    if min_accounts:
-        grouped = grouped.where(F.size(_merged_set("coupon_uids")) >= min_accounts)
     first = F.col("stretch") * F.lit(n)
     held = F.filter("panes", lambda p: (p["pane"] < F.col("k")) & (p["pane"] >= F.col("k") - F.lit(n)))
     return (grouped.select("mid", "panes", F.explode(F.sequence(first, first + F.lit(n - 1))).alias("k"))
@@ -224,19 +223,41 @@ def qualifies(min_accounts: int = MIN_COUPON_ACCOUNTS) -> Column:
     return (F.size("coupon_uids") >= min_accounts) & ~F.col("browsed")
 
 
-def candidate_windows(panes: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
+def candidate_windows(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
                       window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Windows with at least ``min_accounts`` coupon accounts, with their clickers.
+    """Windows with at least ``min_accounts`` coupon accounts: ``mid``, ``end_ms`` and their distinct ``facts``.
 
-    Their item and action-type sets are there if ``panes`` has these columns.
+    A fact is what the rule needs of an action.  Facts are shuffled once, straight to the
+    stretches of their windows; repeats are dropped on the way.  Stretches with too few coupon
+    accounts are left out, as are all their windows.
     """
-    sets = [c for c in ("clickers", "coupon_items", "events") if c in panes.columns]
-    windows = (panes_by_window(panes, window_ms, slide_ms, min_accounts)
-               .withColumn("coupon_uids", _merged_set("coupon_uids"))
-               .where(F.size("coupon_uids") >= min_accounts))
-    return windows.select("mid", (F.col("k") * F.lit(slide_ms)).alias("end_ms"), "coupon_uids",
-                          *[_merged_set(c).alias(c) for c in sets],
-                          (F.size(F.flatten(F.col("panes")["clickers"])) > 0).alias("browsed"))
+    n = _window_parameters(window_ms, slide_ms)
+    ev = F.col("event_id")
+    fact = F.struct("pane", "event_id", F.when(ev.isin(COUPON, CLICK_ITEM), F.col("uid")).alias("uid"),
+                    F.when(ev == COUPON, F.col("item_id")).alias("item_id"))
+    enough = F.size(_fact_set("uid", COUPON)) >= min_accounts
+    grouped = (actions.withColumn("pane", F.floor(F.col("ts") / F.lit(slide_ms)).cast("bigint"))
+               .select("mid", fact.alias("fact"), F.explode(_stretches(n)).alias("stretch"))
+               .groupBy("mid", "stretch").agg(F.collect_set("fact").alias("facts")).where(enough))
+    first = F.col("stretch") * F.lit(n)
+    windows = F.transform(F.sequence(first, first + F.lit(n - 1)), lambda k: F.struct(
+        (k * F.lit(slide_ms)).alias("end_ms"),
+        F.filter("facts", lambda f: (f["pane"] < k) & (f["pane"] >= k - F.lit(n))).alias("facts")))
+    return grouped.select("mid", F.inline(windows)).where(enough)
+
+
+def _fact_set(field: str, event: str | None = None) -> Column:
+    """The sorted distinct values of a field of the ``facts`` in a row, of one action type or all."""
+    facts = F.col("facts") if event is None else F.filter("facts", lambda f: (f["event_id"] == event) & f[field].isNotNull())
+    return F.sort_array(F.array_distinct(facts[field]))
+
+
+def _abuse(actions: DataFrame, min_accounts: int, window_ms: int, slide_ms: int) -> DataFrame:
+    """Windows that qualify as coupon abuse: ``mid``, ``end_ms``, ``coupon_uids``, ``coupon_items``, ``events``."""
+    clicked = F.exists("facts", lambda f: f["event_id"] == CLICK_ITEM)
+    return candidate_windows(actions, min_accounts, window_ms, slide_ms).where(~clicked).select(
+        "mid", "end_ms", _fact_set("uid", COUPON).alias("coupon_uids"),
+        _fact_set("item_id", COUPON).alias("coupon_items"), _fact_set("event_id").alias("events"))
 
 
 def coupon_abuse_windows(windows: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS) -> DataFrame:
@@ -249,20 +270,19 @@ def coupon_abuse_windows(windows: DataFrame, min_accounts: int = MIN_COUPON_ACCO
 def abuse_windows(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """``coupon_abuse_windows`` straight from actions, merging only windows that may qualify."""
-    panes = device_panes(actions, slide_ms).drop("actions")
-    qualifying = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(~F.col("browsed"))
-    return qualifying.select("mid", F.timestamp_millis("end_ms").alias("window_end"), "coupon_uids",
-                             "coupon_items", "events")
+    return _abuse(actions, min_accounts, window_ms, slide_ms).select(
+        "mid", F.timestamp_millis("end_ms").alias("window_end"), "coupon_uids", "coupon_items", "events")
 
 
 def click_suppressed_windows(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
                              window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Windows with enough coupon accounts that an item click suppressed, with clickers."""
-    panes = (device_panes(actions.where(F.col("event_id").isin(COUPON, CLICK_ITEM)), slide_ms)
-             .select("mid", "pane", "coupon_uids", "clickers"))
-    suppressed = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(F.col("browsed"))
-    return suppressed.select("mid", F.timestamp_millis("end_ms").alias("window_end"),
-                             "coupon_uids", "clickers")
+    decisive = (actions.where(F.col("event_id").isin(COUPON, CLICK_ITEM))
+                .select("mid", "uid", "event_id", F.lit(None).cast("string").alias("item_id"), "ts"))
+    return (candidate_windows(decisive, min_accounts, window_ms, slide_ms)
+            .select("mid", F.timestamp_millis("end_ms").alias("window_end"),
+                    _fact_set("uid", COUPON).alias("coupon_uids"), _fact_set("uid", CLICK_ITEM).alias("clickers"))
+            .where(F.size("clickers") > 0))
 
 
 def alert_documents(windows: DataFrame) -> DataFrame:
@@ -291,8 +311,7 @@ def coupon_alerts(actions: DataFrame, min_accounts: int = MIN_COUPON_ACCOUNTS,
 
     ``minutes`` (mid, minute) restricts the result to those device-minutes.
     """
-    panes = device_panes(actions, slide_ms).drop("actions")
-    qualifying = candidate_windows(panes, min_accounts, window_ms, slide_ms).where(~F.col("browsed"))
+    qualifying = _abuse(actions, min_accounts, window_ms, slide_ms)
     if minutes is not None:
         minute = F.floor(F.col("end_ms") / F.lit(60_000)).cast("bigint")
         qualifying = qualifying.withColumn("minute", minute).join(minutes, ["mid", "minute"],

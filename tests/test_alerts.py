@@ -132,6 +132,19 @@ def test_windows_are_not_shuffled_or_joined(spark, query):
     assert "stretch#" in plan and not re.search(r"hashpartitioning\(mid#\d+, k#|Join", plan)
 
 
+@pytest.mark.parametrize("query", [A.click_suppressed_windows, A.abuse_windows], ids=lambda q: q.__name__)
+def test_rule_shuffles_actions_once(spark, query):
+    plan = query(_actions(spark, _coupons(("u1", 1), ("u2", 11), ("u3", 21))))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_filters_do_not_decode_actions_again(spark):
+    topic = spark.createDataFrame([('{"mid":"d","uid":"u","eventId":"coupon","ts":1}',)], "value string")
+    plan = A.accepted_actions(topic)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if re.match(r"[ :+-]*Filter", line)]
+    assert filters and not any("variant_get" in line for line in filters)
+
+
 def test_recurrence_joins_no_panes(spark):
     alerts = A.coupon_alerts(_actions(spark, _coupons(("u1", 1), ("u2", 11), ("u3", 21))))
     ranked = A.alert_device_recurrence(alerts)
