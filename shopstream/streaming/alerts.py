@@ -18,7 +18,7 @@ recomputation instead:
 3. the actions in the hours that can reach those windows are read back from
    the store (day partitions pruned, hours skipped through row-group
    statistics), and the touched keys' alerts are recomputed
-   with the batch operators (five-second panes expanded to windows);
+   with the batch operators;
 4. the alert table's touched days are rewritten: alerts of touched keys are
    replaced, and keys that no longer qualify keep a tombstone row
    (``active = false``) so a withdrawn alert cannot linger.
@@ -83,16 +83,19 @@ def touched_minutes(actions: DataFrame, window_ms: int = A.WINDOW_MS,
     return actions.select("mid", F.explode(F.sequence(lo, hi)).alias("minute")).distinct()
 
 
-def relevant_actions(store: DataFrame, keys: DataFrame, window_ms: int = A.WINDOW_MS,
-                     slide_ms: int = A.SLIDE_MS) -> DataFrame:
-    """Stored actions that lie in a window of a touched (mid, minute) key."""
-    first_end = (F.floor(F.col("ts") / F.lit(slide_ms)) + 1) * F.lit(slide_ms)
-    last_end = F.floor((F.col("ts") + F.lit(window_ms)) / F.lit(slide_ms)) * F.lit(slide_ms)
-    minutes = F.sequence(F.floor(first_end / F.lit(MINUTE_MS)).cast("bigint"),
-                         F.floor(last_end / F.lit(MINUTE_MS)).cast("bigint"))
-    return (store.withColumn("minute", F.explode(minutes))
-            .join(keys, ["mid", "minute"], "left_semi")
-            .select("mid", "uid", "event_id", "item_id", "ts").distinct())
+def relevant_actions(store: DataFrame, keys: DataFrame, window_ms: int = A.WINDOW_MS) -> DataFrame:
+    """Stored actions that can lie in a window of a touched (mid, minute) key.
+
+    They are matched by device and period of one window's length, so no action is copied.
+    Some lie in no such window; they change no touched key.
+    """
+    start = F.col("minute") * F.lit(MINUTE_MS)
+    periods = F.sequence(F.floor((start - F.lit(window_ms)) / F.lit(window_ms)),
+                         F.floor((start + F.lit(MINUTE_MS - 1)) / F.lit(window_ms)))
+    touched = keys.select("mid", F.explode(periods).alias("period")).distinct()
+    return (store.withColumn("period", F.floor(F.col("ts") / F.lit(window_ms)))
+            .join(touched, ["mid", "period"], "left_semi")
+            .select("mid", "uid", "event_id", "item_id", "ts"))
 
 
 def recompute_alerts(relevant: DataFrame, keys: DataFrame, window_ms: int = A.WINDOW_MS,
@@ -159,13 +162,12 @@ def coupon_alert_job(spark: SparkSession, action_stream: DataFrame, table: str,
             sinks.append_batch(accepted, store, batch_id, ["day_key"],
                                sort_by=["hour_key", "mid", "ts"])
             keys = touched_minutes(accepted).persist()
-            relevant = relevant_actions(read_store(spark, store, keys), keys).persist()
+            relevant = relevant_actions(read_store(spark, store, keys), keys)
             fresh = recompute_alerts(relevant, keys).persist()
             upsert_alerts(spark, fresh, keys, table, f"{stage}/batch={batch_id}")
             if preview_rows:
                 sinks.preview(fresh.select(*ALERT_COLUMNS).orderBy("ts", "id"), preview_rows)
             fresh.unpersist()
-            relevant.unpersist()
             keys.unpersist()
         finally:
             decoded.unpersist()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import actions as A
+from shopstream.streaming import alerts as AJ
 
 BASE_MS = 1704103200000  # 2024-01-01 10:00:00 UTC
 
@@ -171,3 +172,13 @@ def test_devices_are_ranked_by_days_and_runs_of_minutes(spark):
     alerts = spark.createDataFrame([(mid, midnight + 60_000 * m + 5_000) for mid, own in minutes.items() for m in own], "mid string, ts long")
     rows = {r.mid: (r.days, r.longest_run, r["rank"]) for r in A.alert_device_recurrence(alerts).collect()}
     assert rows == {"night": (2, 4, 1), "apart": (2, 1, 2), "long": (1, 5, 3), "twin": (1, 5, 3), "once": (1, 1, 5)}
+
+
+def test_alert_job_copies_no_stored_action(spark):
+    store = _actions(spark, _coupons(("u1", 1), ("u2", 11), ("u3", 21)))
+    keys = AJ.touched_minutes(store)
+    relevant = AJ.relevant_actions(store, keys.where("mid = 'dev1'"))
+    assert relevant.count() == 3
+    other = spark.createDataFrame([("dev1", BASE_MS // 60_000)], "mid string, minute long")
+    plan = AJ.relevant_actions(store, other)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"explode\(sequence\(.*\bts#", plan)
