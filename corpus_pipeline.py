@@ -48,7 +48,7 @@ def _with_text(docs: DataFrame, columns: list[str], changed: Column) -> DataFram
 @_stage
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold, learned from the labels in ``sf_dir``."""
-    model = toxicity.train(*toxicity.labelled_sample(docs, corpus_table(spark, sf_dir, "labels")))
+    model = toxicity.learned(docs, corpus_table(spark, sf_dir, "labels"))
     return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.staging import corpus_table
-from shopstream.llm.textblocks import SpanCache, blocks, in_use, mix, stops_after_letters, text_bounds, word_spans
+from shopstream.llm.textblocks import SpanCache, blocks, give_back_memory, in_use, mix, stops_after_letters, text_bounds, word_spans
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 13
@@ -118,6 +118,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: tuple[int, int] =
     return [t or "" for t in rows.text], rows.toxic.tolist()
 
 
+def learned(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """The model of a labelled sample.  The driver, which trains it, keeps none of the memory that this took."""
+    model = train(*labelled_sample(docs, labels))
+    give_back_memory()
+    return model
+
+
 def _cache(shares: bytes) -> SpanCache:
     """For each distinct word the sum of its n-grams' shares, as float bits, and their number."""
     share = np.frombuffer(shares, np.float32)
@@ -157,6 +164,6 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out third."""
     docs = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
-    model = train(*labelled_sample(docs, corpus_table(spark, sf_dir, "labels")))
+    model = learned(docs, corpus_table(spark, sf_dir, "labels"))
     return score(docs, model).select("doc_id", held_out().alias("held_out"), "score",
                                      (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
+from pathlib import Path
 
 from shopstream.llm import toxicity
 from tests.llm.rows import ODD_TEXTS, documents
@@ -31,3 +33,18 @@ def test_without_labels_nothing_is_toxic(spark, scratch):
     documents(spark, ["a", None]).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert [r.predicted for r in toxicity.scored_documents(spark, scratch).collect()] == [0, 0]
+
+
+def resident_mb() -> float:
+    return int(re.search(r"VmRSS:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+
+def test_training_leaves_no_memory_behind(spark):
+    draw = random.Random(8)
+    pool = ["".join(draw.choices("abcdefghijklmnopqrst", k=8)) for _ in range(20_000)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(pool, k=400))) for i in range(4500)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 4 = 0 as int) as toxic")
+    toxicity.learned(docs.where("doc_id < 100"), labels)
+    before = resident_mb()
+    toxicity.learned(docs, labels)
+    assert resident_mb() - before < 30
