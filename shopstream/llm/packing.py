@@ -37,6 +37,8 @@ class WordEncoder:
     """Ids of space-free words from a tokenizer that splits texts at white space."""
 
     def __init__(self, definition: str):
+        # A task has one core; each thread of the tokenizer's own would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)

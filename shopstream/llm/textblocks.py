@@ -71,8 +71,11 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
 def give_back_memory() -> None:
     """Return freed memory to the system; a Python worker lives on between tasks.
 
-    C libraries other than glibc do so by themselves.
+    Tables that grew with a long input go too.  C libraries other than glibc return memory by themselves.
     """
+    global _powers, _inverses
+    if len(_powers) > 2 * BLOCK_BYTES:
+        _powers, _inverses = np.ones((2, 1), np.uint64)
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
@@ -160,6 +163,7 @@ def in_use(key: tuple, build: Callable[[], Any]) -> Any:
     if not _in_use or _in_use[0][0] != key:
         _in_use.clear()
         _in_use.append((key, build()))
+        give_back_memory()  # of the last operator, and what building took
     return _in_use[0][1]
 
 

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -58,3 +60,15 @@ def test_bound_never_exceeds_the_best_packing():
 
 def test_no_documents_give_no_sequences(spark):
     assert packing.pack_documents(documents(spark, []), TOKENIZER).count() == 0
+
+
+def test_encoding_starts_no_threads():
+    code = """if True:
+        import os, sys
+        from shopstream.llm.packing import WordEncoder
+        encoder = WordEncoder(open(sys.argv[1], encoding="utf-8").read())
+        before = len(os.listdir("/proc/self/task"))
+        encoder([b"word%d" % i for i in range(5000)])
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert subprocess.run([sys.executable, "-c", code, TOKENIZER], env=env, capture_output=True, text=True, check=True).stdout == "0\n"

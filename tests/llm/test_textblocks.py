@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopstream.llm import line_dedup, shingle_join
+from shopstream.llm import line_dedup, shingle_join, textblocks
 from shopstream.llm.textblocks import SpanCache
 from tests.llm.rows import documents
 
@@ -40,3 +40,11 @@ def test_cache_compares_bytes(monkeypatch):
     starts, ends = np.array([0, 3, 7, 3]), np.array([3, 7, 10, 6])
     for _ in range(2):
         assert bytes(cache.gather(cache.lookup(data, starts, ends)).astype(np.uint8)) == b"abcabcdxbcabc"
+
+
+def test_tables_of_a_long_text_are_given_back():
+    data = np.zeros(1 << 20, np.uint8)
+    before = textblocks.span_hashes(textblocks.prefix_hashes(data), np.array([5]), np.array([9]))
+    textblocks.give_back_memory()
+    assert len(textblocks._powers) + len(textblocks._inverses) <= 4 * textblocks.BLOCK_BYTES
+    assert textblocks.span_hashes(textblocks.prefix_hashes(data[:10]), np.array([5]), np.array([9])) == before
